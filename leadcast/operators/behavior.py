@@ -102,10 +102,7 @@ def expand_to_score_dates(events: DataFrame, start: DateLike, end: DateLike,
     return ev.withColumn("score_date", F.explode(F.sequence(first, last)))
 
 
-def daily_window_aggregates(events: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    """Per (score_date, lead_id): the daily table's window counts, diversity, rate and last engagement."""
-    ev = expand_to_score_dates(events.select("lead_id", "event_date", "event_type", "channel"), start, end)
-    d = F.col("score_date")
+def _daily_spec(d: Column) -> tuple[dict[str, Column], dict[str, Column | None], dict[str, Column]]:
     counts: dict[str, Column] = {}
     for n in (7, 30):
         inside = F.col("event_date") >= F.date_sub(d, n)
@@ -118,13 +115,48 @@ def daily_window_aggregates(events: DataFrame, start: DateLike, end: DateLike) -
     windows = {"w7d_channel_diversity": F.date_sub(d, 7), "w30d_channel_diversity": F.date_sub(d, 30),
                "w90d_channel_diversity": None}
     engaged = F.when(F.col("event_type").isin(*ENGAGEMENT_TYPES), F.col("event_date"))
-    agg = _two_stage(ev, ["score_date", "lead_id"], counts, windows, {"_last_engagement": engaged})
+    return counts, windows, {"_last_engagement": engaged}
+
+
+def _finish_daily(agg: DataFrame) -> DataFrame:
     answered, missed = F.col("w90d_calls_answered"), F.col("w90d_calls_missed")
     return (agg.withColumn("answer_rate_90d", F.try_divide(answered.cast("double"), (answered + missed).cast("double")))
-            .withColumn("days_since_last_engagement", F.datediff(d, F.col("_last_engagement")).cast("int"))
+            .withColumn("days_since_last_engagement",
+                        F.datediff(F.col("score_date"), F.col("_last_engagement")).cast("int"))
             .drop("_last_engagement"))
 
 
+def daily_window_aggregates(events: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    """Per (score_date, lead_id): the daily table's window counts, diversity, rate and last engagement."""
+    ev = expand_to_score_dates(events.select("lead_id", "event_date", "event_type", "channel"), start, end)
+    counts, windows, extra = _daily_spec(F.col("score_date"))
+    return _finish_daily(_two_stage(ev, ["score_date", "lead_id"], counts, windows, extra))
+
+
+def daily_channel_state(events: DataFrame, as_of: DateLike) -> DataFrame:
+    """First stage of the daily aggregate for one day, per (lead, channel): usable as streaming state."""
+    ev = expand_to_score_dates(events.select("lead_id", "event_date", "event_type", "channel"), as_of, as_of)
+    counts, _, extra = _daily_spec(F.col("score_date"))
+    return ev.groupBy("score_date", "lead_id", "channel").agg(
+        *[count_where(cond).alias(name) for name, cond in counts.items()],
+        F.max("event_date").alias("_last_date"),
+        *[F.max(expr).alias(name) for name, expr in extra.items()])
+
+
+def feat_behavioral_from_state(state: DataFrame, dim_leads: DataFrame, as_of: DateLike) -> DataFrame:
+    """Finish the daily table from per-(lead, channel) state: second stage, active-lead spine, derived columns."""
+    counts, windows, extra = _daily_spec(F.col("score_date"))
+    diversity = []
+    for name, lower in windows.items():
+        present = F.col("channel").isNotNull()
+        if lower is not None:
+            present = present & (F.col("_last_date") >= lower)
+        diversity.append(count_where(present).alias(name))
+    agg = state.groupBy("score_date", "lead_id").agg(
+        *[F.sum(name).alias(name) for name in counts], *diversity, *[F.max(name).alias(name) for name in extra])
+    return _with_spine(_finish_daily(agg), dim_leads, as_of, as_of)
+
+
 def engagement_score(weights=ENGAGEMENT_WEIGHTS, cap: int = ENGAGEMENT_CAP) -> Column:
     total = None
     for name, weight in weights:
@@ -133,6 +165,14 @@ def engagement_score(weights=ENGAGEMENT_WEIGHTS, cap: int = ENGAGEMENT_CAP) -> C
     return F.round(F.least(F.lit(cap).cast("bigint"), total).cast("double"), 2)
 
 
+def _with_spine(aggs: DataFrame, dim_leads: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    spine = active_leads_by_date(dim_leads, start, end)
+    joined = spine.join(aggs, ["score_date", "lead_id"], "left")
+    out = (joined.withColumn("answer_rate_90d", F.coalesce(F.col("answer_rate_90d"), F.lit(0.0)))
+           .withColumn("engagement_score", engagement_score()))
+    return out.select(*FEAT_BEHAVIORAL_COLUMNS)
+
+
 def feat_behavioral(raw_events: DataFrame, dim_leads: DataFrame, start: DateLike,
                     end: DateLike | None = None) -> DataFrame:
     """The daily behavioural feature table for every score date from ``start`` to ``end``.
@@ -141,12 +181,7 @@ def feat_behavioral(raw_events: DataFrame, dim_leads: DataFrame, start: DateLike
     window columns are NULL, the answer rate 0 and the engagement score 0).
     """
     end = start if end is None else end
-    spine = active_leads_by_date(dim_leads, start, end)
-    aggs = daily_window_aggregates(raw_events, start, end)
-    joined = spine.join(aggs, ["score_date", "lead_id"], "left")
-    out = (joined.withColumn("answer_rate_90d", F.coalesce(F.col("answer_rate_90d"), F.lit(0.0)))
-           .withColumn("engagement_score", engagement_score()))
-    return out.select(*FEAT_BEHAVIORAL_COLUMNS)
+    return _with_spine(daily_window_aggregates(raw_events, start, end), dim_leads, start, end)
 
 
 def training_behavior(raw_events: DataFrame, as_of: DateLike, past_only: bool = False) -> DataFrame:

@@ -176,3 +176,12 @@ def approx_lift(scored: DataFrame, accuracy: int = 100_000) -> dict:
                      F.sum(F.col("label").cast("bigint")).alias("tot_p")).first()
     lift = (row["top"] / row["base"]) if row["tot_p"] else 0.0
     return {"p90": p90, "lift_top10": lift, "base_rate": row["base"]}
+
+
+def average_precision(scored: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """Average precision per group: sum over distinct scores of (p / P) * (cum_p / cum_n); NULL without converters."""
+    groups = list(group_cols or ["_all"])
+    c = curve(scored, group_cols)
+    return c.groupBy(*groups).agg(
+        F.sum(F.when(F.col("tot_p") > 0, F.col("p") / F.col("tot_p") * (F.col("cum_p") / F.col("cum_n"))))
+        .alias("aucpr"))

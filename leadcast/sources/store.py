@@ -114,3 +114,12 @@ def purge_before(spark: SparkSession, path: str, cutoff: DateLike, partition_col
             fs.delete(jvm.org.apache.hadoop.fs.Path(jpath, f"{partition_col}={day.isoformat()}"), True)
             removed.append(day)
     return removed
+
+
+def partition_counts(spark: SparkSession, path: str, schema: T.StructType,
+                     partition_col: str = "score_date") -> DataFrame:
+    """Row count of every stored partition."""
+    if not stored_dates(spark, path, partition_col):
+        return spark.createDataFrame([], f"{partition_col} date, n_rows bigint")
+    return (spark.read.schema(schema).parquet(path).groupBy(partition_col)
+            .agg(F.count(F.lit(1)).alias("n_rows")))

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadcast.session import materialize
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating NULL as equal to NULL; the key columns appear once."""
@@ -24,13 +26,17 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[Column], value_cols: list[str],
-                   num_partitions: int | None = None, prefix: str = "cum_") -> DataFrame:
+                   num_partitions: int | None = None, prefix: str = "cum_", materialize_input: bool = True) -> DataFrame:
     """Add ``prefix + v`` = sum of ``v`` over rows of the same group ordered at or before this row.
 
     ``order_cols`` are sort orders (e.g. ``F.col("score").desc()``) that must be unique
     within a group for the totals to be well defined; aggregate to distinct keys first.
+    The input is read three times (range sampling, totals, rows), so it is materialised
+    once unless the caller already did.
     """
     spark = df.sparkSession
+    if materialize_input:
+        df = materialize(df)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in group_cols], *order_cols)
     tagged = ranged.withColumn("_pid", F.spark_partition_id())

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadcast.functions.columns import DateLike, as_date, count_where
-from leadcast.operators.leads import active_leads_by_date
+from leadcast.operators.leads import active_leads, active_leads_by_date
 
 #: Event types that count as an engagement for "days since last engagement".
 ENGAGEMENT_TYPES = ("CALL_ANSWERED", "QUOTE_VIEWED", "EMAIL_CLICKED", "PORTAL_LOGIN")
@@ -128,7 +128,12 @@ def _finish_daily(agg: DataFrame) -> DataFrame:
 
 def daily_window_aggregates(events: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Per (score_date, lead_id): the daily table's window counts, diversity, rate and last engagement."""
-    ev = expand_to_score_dates(events.select("lead_id", "event_date", "event_type", "channel"), start, end)
+    lo, hi = as_date(start, "start"), as_date(end, "end")
+    ev = expand_to_score_dates(events.select("lead_id", "event_date", "event_type", "channel"), lo, hi)
+    if lo == hi:
+        counts, windows, extra = _daily_spec(F.lit(lo))
+        agg = _two_stage(ev.drop("score_date"), ["lead_id"], counts, windows, extra)
+        return _finish_daily(agg.withColumn("score_date", F.lit(lo)))
     counts, windows, extra = _daily_spec(F.col("score_date"))
     return _finish_daily(_two_stage(ev, ["score_date", "lead_id"], counts, windows, extra))
 
@@ -166,8 +171,13 @@ def engagement_score(weights=ENGAGEMENT_WEIGHTS, cap: int = ENGAGEMENT_CAP) -> C
 
 
 def _with_spine(aggs: DataFrame, dim_leads: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    spine = active_leads_by_date(dim_leads, start, end)
-    joined = spine.join(aggs, ["score_date", "lead_id"], "left")
+    lo, hi = as_date(start, "start"), as_date(end, "end")
+    if lo == hi:
+        # One score date: join on lead_id alone, so both sides keep their lead_id partitioning.
+        spine = active_leads(dim_leads, lo).select("lead_id")
+        joined = spine.join(aggs.drop("score_date"), "lead_id", "left").withColumn("score_date", F.lit(lo))
+    else:
+        joined = active_leads_by_date(dim_leads, lo, hi).join(aggs, ["score_date", "lead_id"], "left")
     out = (joined.withColumn("answer_rate_90d", F.coalesce(F.col("answer_rate_90d"), F.lit(0.0)))
            .withColumn("engagement_score", engagement_score()))
     return out.select(*FEAT_BEHAVIORAL_COLUMNS)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from leadcast.functions.ranking import _null_safe_join, running_totals
+from leadcast.session import materialize
 
 #: Shares of converters the capture thresholds must hold.
 CAPTURE_SHARES = (("t50", "leads_at_t50", Fraction(1, 2)), ("t90", "leads_at_t90", Fraction(9, 10)),
@@ -47,8 +48,8 @@ def curve(scored: DataFrame, group_cols: list[str] | None = None, score: str = "
           label: str = "label") -> DataFrame:
     """Per group and distinct score: n, p, cum_n, cum_p and the group totals tot_n and tot_p."""
     scored, groups = _groups(scored, group_cols or [])
-    counts = score_counts(scored, groups, score, label)
-    cum = running_totals(counts, groups, [F.col(score).desc()], ["n", "p"])
+    counts = materialize(score_counts(scored, groups, score, label))
+    cum = running_totals(counts, groups, [F.col(score).desc()], ["n", "p"], materialize_input=False)
     totals = counts.groupBy(*groups).agg(F.sum("n").alias("tot_n"), F.sum("p").alias("tot_p"))
     return _null_safe_join(cum, totals, groups)
 

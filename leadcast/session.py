@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_ROOT_CONF = "leadcast.store.root"
 
@@ -61,3 +61,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not directory:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder before running this job")
     return directory
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one intermediate result feeds several branches of a plan (sampling,
+    totals and the join back of a running total), so the upstream work runs once.
+    The checkpoint goes to ``spark.checkpoint.dir``; when the session has none, a
+    folder under the shared store root is set.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{store_root(spark)}/_checkpoints")
+    return df.checkpoint(eager=True)

@@ -34,6 +34,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "propensity_predictions": _schema(("prediction", S)),
 }
 
+#: The inputs of the training feature matrix.
+TABLES_FOR_TRAINING = ("leads", "raw_events", "lead_products", "crm_profiles")
+
 
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Project a frame onto the declared schema of table ``name`` (order and types)."""
@@ -52,12 +55,14 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     ISO dates and timestamps parse directly; a malformed value becomes NULL.
     """
     return (spark.read.schema(SCHEMAS[name]).option("header", True).option("mode", "PERMISSIVE")
-            .option("dateFormat", "yyyy-MM-dd").csv(path))
+            .option("dateFormat", "yyyy-MM-dd").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header (no index column exists in a DataFrame)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 class Tables:

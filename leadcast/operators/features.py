@@ -92,12 +92,22 @@ def crm_vocabulary(crm_profiles: DataFrame, column: str) -> list[str]:
 
 
 def derive_vocabulary(lead_products: DataFrame, crm_profiles: DataFrame) -> Vocabulary:
-    """The category vocabulary of the feature matrix, from the whole input tables."""
-    return Vocabulary({
-        "product_code": product_vocabulary(lead_products),
-        "broker_segment": crm_vocabulary(crm_profiles, "broker_segment"),
-        "lead_source": crm_vocabulary(crm_profiles, "lead_source"),
-    })
+    """The category vocabulary of the feature matrix, from the whole input tables, in one job."""
+    kinds = [active_products(lead_products).select(F.lit("product_code").alias("kind"),
+                                                   F.col("product_code").alias("value"))]
+    for column in ("broker_segment", "lead_source"):
+        kinds.append(crm_profiles.where(F.col(column).isNotNull())
+                     .select(F.lit(column).alias("kind"), F.col(column).alias("value")))
+    union = kinds[0].unionByName(kinds[1]).unionByName(kinds[2]).distinct()
+    rows = union.limit(len(VOCABULARY_KINDS) * (MAX_VOCABULARY + 1)).collect()
+    values: dict[str, list[str]] = {k: [] for k in VOCABULARY_KINDS}
+    for kind, value in rows:
+        values[kind].append(value)
+    for kind, vals in values.items():
+        if len(vals) > MAX_VOCABULARY:
+            raise ValueError(f"more than {MAX_VOCABULARY} distinct {kind} values; refusing to one-hot encode them")
+        vals.sort()
+    return Vocabulary(values)
 
 
 def _one_hot_map(keys: list[str], hit) -> Column:

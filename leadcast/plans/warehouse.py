@@ -27,7 +27,7 @@ RETENTION_DAYS = 7
 #: Clustering of the stored call list within each date.
 CALL_LIST_CLUSTER = ["lead_tier", "product_target"]
 #: Dates computed per Spark job in a backfill; progress is saved after each group.
-DATES_PER_JOB = 7
+DATES_PER_JOB = 10
 
 
 def _dates(start: DateLike, end: DateLike) -> list[_dt.date]:

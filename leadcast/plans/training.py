@@ -80,10 +80,15 @@ def build_scoring_matrix(spark: SparkSession, tables: Tables, vocabulary: featur
 
 
 def training_feature_matrix(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,
-                            fmt: str = "parquet") -> DataFrame:
-    """The flat numeric training matrix: one row per lead, gaps filled, label attached."""
+                            fmt: str = "parquet", vocabulary_path: str | None = None) -> DataFrame:
+    """The flat numeric training matrix: one row per lead, gaps filled, label attached.
+
+    The category vocabulary it was built with is saved to ``vocabulary_path`` (or a new
+    folder under the store root), where scoring jobs load it.
+    """
     prepare_session(spark)
-    matrix, _ = build_training_matrix(spark, Tables(spark, tables_dir, fmt), as_of)
+    matrix, vocab = build_training_matrix(spark, Tables(spark, tables_dir, fmt), as_of)
+    save_vocabulary(spark, vocab, vocabulary_path or fresh_store(spark, "category_vocabulary"))
     return matrix
 
 

@@ -130,19 +130,21 @@ def feat_behavioral_backfill(spark: SparkSession, tables_dir: str, start: DateLi
 # ---------------------------------------------------------------- call list
 
 def build_call_list(spark: SparkSession, tables_dir: str, start: DateLike, end: DateLike | None = None,
-                    behaviour: DataFrame | None = None) -> DataFrame:
-    """Call-list rows for each score date in range, from the raw inputs (or given behaviour features)."""
+                    behaviour: DataFrame | None = None, staged: DataFrame | None = None) -> DataFrame:
+    """Call-list rows for each score date in range, from the raw inputs or given staged scores and features."""
     t = Tables(spark, tables_dir)
     lo = as_date(start)
     hi = lo if end is None else as_date(end, "end")
-    staged = staging.stage_scores(t.propensity_predictions, lo, hi)
+    if staged is None:
+        staged = staging.stage_scores(t.propensity_predictions, lo, hi)
     if behaviour is None:
         behaviour = behavior.feat_behavioral(t.raw_events, t.dim_leads, lo, hi)
     return mart.build_call_list(staged, t.dim_leads, t.dim_customers, t.stg_lead_arguments, behaviour, lo, hi)
 
 
 def publish_call_list(spark: SparkSession, tables_dir: str, as_of: DateLike | None, call_list_table: str,
-                      retention_days: int = RETENTION_DAYS, behaviour: DataFrame | None = None) -> DataFrame:
+                      retention_days: int = RETENTION_DAYS, behaviour: DataFrame | None = None,
+                      staged: DataFrame | None = None) -> DataFrame:
     """Overwrite the ``score_date = as_of`` partition of the call list, then purge dates before as_of - retention.
 
     Refuses to run without ``as_of``.  Returns the stored rows of the day, highest score first.
@@ -150,7 +152,7 @@ def publish_call_list(spark: SparkSession, tables_dir: str, as_of: DateLike | No
     if as_of is None:
         raise ValueError("as_of is required: the call list is published for one explicit date")
     day = as_date(as_of)
-    rows = build_call_list(spark, tables_dir, day, behaviour=behaviour)
+    rows = build_call_list(spark, tables_dir, day, behaviour=behaviour, staged=staged)
     store.write_partitions(rows, call_list_table, cluster_cols=CALL_LIST_CLUSTER)
     store.purge_before(spark, call_list_table, day - _dt.timedelta(days=retention_days))
     return read_call_list(spark, call_list_table, day)
@@ -207,4 +209,5 @@ def daily_call_list_refresh(spark: SparkSession, tables_dir: str, as_of: DateLik
     calls = call_list_table or fresh_store(spark, "mart_lead_scoring")
     behaviour = publish_feat_behavioral(spark, tables_dir, day, features)
     stg_propensity_scores(spark, tables_dir, day, staged_view)
-    return publish_call_list(spark, tables_dir, day, calls, retention_days, behaviour=behaviour)
+    return publish_call_list(spark, tables_dir, day, calls, retention_days, behaviour=behaviour,
+                             staged=spark.table(staged_view))

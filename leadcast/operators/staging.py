@@ -19,6 +19,8 @@ from leadcast.functions.columns import DateLike, as_date, tier
 PREDICTION_KEYS = ("lead_id", "score", "model_version", "score_timestamp")
 PREDICTION_SCHEMA = T.StructType([T.StructField(k, T.StringType(), True) for k in PREDICTION_KEYS])
 
+#: Text accepted as a score: a JSON number, bare or quoted (surrounding spaces allowed).
+JSON_NUMBER = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 #: Raw scores outside this range are treated as corrupt and rejected.
 VALID_SCORE_RANGE = (-0.01, 1.01)
 #: Default staging cut-offs on the raw score.
@@ -32,10 +34,12 @@ def parse_predictions(predictions: DataFrame) -> DataFrame:
     doc = F.from_json(F.col("prediction"), PREDICTION_SCHEMA, {"mode": "PERMISSIVE"})
     parsed = predictions.select("prediction", doc.alias("_doc"))
     ts = F.col("_doc.score_timestamp").try_cast("timestamp")
+    score_text = F.col("_doc.score")
+    score = F.when(score_text.rlike(JSON_NUMBER), score_text.try_cast("double"))
     return parsed.select(
         "prediction",
         F.col("_doc.lead_id").alias("lead_id"),
-        F.col("_doc.score").try_cast("double").alias("raw_score"),
+        score.alias("raw_score"),
         F.col("_doc.model_version").alias("model_version"),
         ts.alias("scored_at"),
         F.to_date(ts).alias("scored_on"),

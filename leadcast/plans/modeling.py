@@ -8,42 +8,105 @@ there, exactly as a scheduled scoring job loads the model a training job saved.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadcast.functions.columns import DateLike, as_date, tier
-from leadcast.model import propensity
+from leadcast.functions import ranking
+from leadcast.model import propensity, splits
 from leadcast.model.propensity import PropensityConfig, PropensityModel
 from leadcast.model.splits import stratified_folds, stratified_split
-from leadcast.operators import metrics
+from leadcast.operators import behavior, features, mart, metrics, staging
 from leadcast.plans import training
-from leadcast.plans.warehouse import CALL_LIST_CLUSTER
-from leadcast.session import fresh_store, prepare_session
+from leadcast.plans.warehouse import CALL_LIST_CLUSTER, read_call_list
+from leadcast.session import fresh_store, prepare_session, store_root
 from leadcast.sources import store
-from leadcast.sources.tables import Tables
+from leadcast.sources.tables import TABLES_FOR_TRAINING, Tables
 
 DEFAULT_REFERENCE_DATE = _dt.date(2024, 6, 30)
 #: Model version written into exported prediction documents.
 MODEL_VERSION_PREFIX = "leadcast-gbt"
 
-_FITTED: dict[tuple, str] = {}
-
+#: Stored layout of exported prediction documents.
+EXPORT_SCHEMA = T.StructType([T.StructField("prediction", T.StringType()), T.StructField("score_date", T.DateType())])
 
-def _training_matrix(spark: SparkSession, tables_dir: str, as_of: DateLike):
-    return training.build_training_matrix(spark, Tables(spark, tables_dir), as_of)
+_FITTED: dict[tuple, str] = {}
+#: Modules whose code defines a fitted model; a change to any of them invalidates saved models.
+_MODEL_CODE = (propensity, features, behavior, metrics, ranking, splits)
+_COMPLETE = "_model_complete"
+
+
+def _code_fingerprint() -> str:
+    digest = hashlib.sha256()
+    for module in _MODEL_CODE:
+        digest.update(Path(module.__file__).read_bytes())
+    return digest.hexdigest()
+
+
+def _inputs_fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    """Sizes and modification times of the training inputs' files (one listing per table)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in TABLES_FOR_TRAINING:
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                st = files.next()
+                parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()
+
+
+def _registry_folder(spark: SparkSession, tables_dir: str, as_of: DateLike, config: PropensityConfig) -> str:
+    key = hashlib.sha256(repr((tables_dir, as_date(as_of).isoformat(), config.key(), _code_fingerprint(),
+                               _inputs_fingerprint(spark, tables_dir))).encode()).hexdigest()[:20]
+    return f"{store_root(spark)}/propensity_models/{key}"
+
+
+def _latest_complete(spark: SparkSession, folder: str) -> str | None:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = [(st.getModificationTime(), st.getPath().toString()) for st in fs.listStatus(root)
+            if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), _COMPLETE))]
+    return max(done)[1] if done else None
+
+
+def _save_complete(spark: SparkSession, model: PropensityModel, path: str) -> None:
+    model.save(spark, path)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{_COMPLETE}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
 
 
 def fitted_model(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,
-                 config: PropensityConfig = PropensityConfig()) -> tuple[PropensityModel, str]:
-    """The model trained on ``tables_dir`` with ``config``, fitted and saved once per session, then loaded."""
+                 config: PropensityConfig = PropensityConfig(), refit: bool = False) -> tuple[PropensityModel, str]:
+    """The model trained on ``tables_dir`` with ``config``, loaded from the model registry.
+
+    Models are saved under ``<store root>/propensity_models/<key>``, the key hashing the
+    inputs' files, the reference date, the settings and the model code.  A job finds the
+    latest complete model there (even one saved by another application) and fits only
+    when none exists or ``refit`` is asked; nothing saved is ever overwritten.
+    """
     key = (spark.sparkContext.applicationId, tables_dir, as_date(as_of), config.key())
-    path = _FITTED.get(key)
+    path = None if refit else _FITTED.get(key)
     if path is None:
-        matrix, vocab = _training_matrix(spark, tables_dir, as_of)
-        model = propensity.fit(matrix, vocab, config)
-        path = fresh_store(spark, "propensity_model")
-        model.save(spark, path)
+        folder = _registry_folder(spark, tables_dir, as_of, config)
+        path = None if refit else _latest_complete(spark, folder)
+        if path is None:
+            matrix, vocab = _training_matrix(spark, tables_dir, as_of)
+            model = propensity.fit(matrix, vocab, config)
+            path = f"{folder}/{uuid.uuid4().hex[:12]}"
+            _save_complete(spark, model, path)
         _FITTED[key] = path
     return PropensityModel.load(spark, path), path
 
@@ -81,7 +144,7 @@ def fit_propensity_model(spark: SparkSession, tables_dir: str, as_of: DateLike =
                          config: PropensityConfig = PropensityConfig()) -> DataFrame:
     """Train and calibrate the model, save it, and return its in-sample capture thresholds."""
     prepare_session(spark)
-    model, _ = fitted_model(spark, tables_dir, as_of, config)
+    model, _ = fitted_model(spark, tables_dir, as_of, config, refit=True)
     return spark.createDataFrame([tuple(float(model.thresholds[c]) for c in metrics.THRESHOLD_COLUMNS)],
                                  ", ".join(f"{c} double" for c in metrics.THRESHOLD_COLUMNS))
 
@@ -166,22 +229,24 @@ def export_predictions(scored: DataFrame, path: str, model_version: str | None =
     """Write scores as the JSON documents the staging job reads, one document per row.
 
     ``scored`` holds lead_id, propensity_score, score_date and (unless ``model_version``
-    is given) model_version; the timestamp is midnight UTC of the score date.
+    is given) model_version; the timestamp is midnight UTC of the score date.  Documents
+    are stored partitioned by score_date; rerunning a day replaces that day's documents.
     """
     version = F.lit(model_version) if model_version is not None else F.col("model_version")
     doc = F.to_json(F.struct(
         F.col("lead_id"), F.col("propensity_score").alias("score"), version.alias("model_version"),
         F.date_format(F.to_timestamp(F.col("score_date")), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("score_timestamp")),
         {"ignoreNullFields": "false"})
-    scored.select(doc.alias("prediction")).write.mode("append").parquet(path)
+    store.write_partitions(scored.select(doc.alias("prediction"), "score_date"), path)
 
 
 def daily_scoring_run(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,
                       model_path: str | None = None, store_dir: str | None = None,
                       config: PropensityConfig = PropensityConfig()) -> DataFrame:
-    """Score the active leads with the saved model, export the documents, stage them and publish the call list."""
-    from leadcast.operators import behavior, mart, staging
+    """Score the active leads with the saved model, export the documents, stage them and publish the call list.
 
+    Staging tiers the exported scores with the model's own capture cut-offs.
+    """
     prepare_session(spark)
     day = as_date(as_of)
     tables = Tables(spark, tables_dir)
@@ -189,15 +254,12 @@ def daily_scoring_run(spark: SparkSession, tables_dir: str, as_of: DateLike = DE
     root = store_dir or fresh_store(spark, "daily_scoring_run")
     scores = tier_scores(score_leads(spark, tables, model, day), model.thresholds, day)
     version = f"{MODEL_VERSION_PREFIX}-{model.n_trees}t"
-    export_predictions(scores.select("lead_id", "propensity_score", "score_date"),
-                       f"{root}/propensity_predictions/score_date={day.isoformat()}", version)
-    exported = spark.read.parquet(f"{root}/propensity_predictions").where(F.col("score_date") == F.lit(day))
+    export_predictions(scores, f"{root}/propensity_predictions", version)
+    exported = store.read_partition(spark, f"{root}/propensity_predictions", EXPORT_SCHEMA, day)
     staged = staging.stage_scores(exported.select("prediction"), day, hot=model.thresholds["t50"],
                                   warm=model.thresholds["t90"])
     behaviour = behavior.feat_behavioral(tables.raw_events, tables.dim_leads, day)
     calls = mart.build_call_list(staged, tables.dim_leads, tables.dim_customers, tables.stg_lead_arguments,
                                  behaviour, day)
     store.write_partitions(calls, f"{root}/mart_lead_scoring", cluster_cols=CALL_LIST_CLUSTER)
-    from leadcast.plans.warehouse import read_call_list
-
     return read_call_list(spark, f"{root}/mart_lead_scoring", day)

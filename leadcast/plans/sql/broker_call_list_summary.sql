@@ -5,7 +5,8 @@ WITH docs AS (
   SELECT CASE WHEN json_valid(prediction) THEN prediction END AS doc FROM propensity_predictions
 ), fields AS (
   SELECT json_extract_string(doc, '$.lead_id') AS lead_id,
-         TRY_CAST(json_extract_string(doc, '$.score') AS DOUBLE) AS raw_score,
+         CASE WHEN regexp_matches(json_extract_string(doc, '$.score'), '^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$')
+              THEN TRY_CAST(json_extract_string(doc, '$.score') AS DOUBLE) END AS raw_score,
          json_extract_string(doc, '$.model_version') AS model_version,
          CAST(timezone('UTC', TRY_CAST(json_extract_string(doc, '$.score_timestamp') AS TIMESTAMPTZ)) AS DATE) AS scored_on
   FROM docs

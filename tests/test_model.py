@@ -127,3 +127,29 @@ def test_invalid_leads_stop_training(spark):
     leads = spark.createDataFrame([("L1", 0), ("L1", 1), (None, 0)], "lead_id string, converted int")
     with pytest.raises(ValueError):
         require_valid_leads(leads)
+
+
+def test_daily_scoring_run_exports_stages_and_publishes(spark, sf01, scratch, small_model):
+    from leadcast.operators import staging
+    from leadcast.sources import store
+
+    model, _ = small_model
+    model_path, run_dir = f"{scratch}/daily_model", f"{scratch}/daily_run"
+    model.save(spark, model_path)
+    calls = rows_of_dicts(modeling.daily_scoring_run(spark, sf01, "2024-06-30", model_path=model_path,
+                                                     store_dir=run_dir))
+    again = rows_of_dicts(modeling.daily_scoring_run(spark, sf01, "2024-06-30", model_path=model_path,
+                                                     store_dir=run_dir))
+    assert calls == again
+    docs = store.read_partition(spark, f"{run_dir}/propensity_predictions", modeling.EXPORT_SCHEMA, "2024-06-30")
+    scores = modeling.score_leads(spark, Tables(spark, sf01), model, "2024-06-30")
+    assert docs.count() == scores.count()
+    staged = staging.stage_scores(docs.select("prediction"), "2024-06-30")
+    tiered = modeling.tier_scores(scores, model.thresholds, "2024-06-30")
+    assert sorted((r["lead_id"], r["propensity_score"]) for r in staged.collect()) == \
+        sorted((r["lead_id"], r["propensity_score"]) for r in tiered.collect())
+    assert all(r["lead_tier"] in ("HOT", "WARM") for r in calls)
+
+
+def rows_of_dicts(df):
+    return sorted((r.asDict() for r in df.collect()), key=lambda d: d["lead_id"])

@@ -153,3 +153,20 @@ def test_daily_scoring_run_exports_stages_and_publishes(spark, sf01, scratch, sm
 
 def rows_of_dicts(df):
     return sorted((r.asDict() for r in df.collect()), key=lambda d: d["lead_id"])
+
+
+def test_registry_reuses_saved_model(spark, sf01, monkeypatch):
+    modeling._FITTED.clear()
+    _, first = modeling.fitted_model(spark, sf01, config=SMALL)
+    modeling._FITTED.clear()
+    real_fit = modeling.propensity.fit
+
+    def no_fit(*args, **kwargs):
+        raise AssertionError("a saved model should have been loaded")
+
+    monkeypatch.setattr(modeling.propensity, "fit", no_fit)
+    _, second = modeling.fitted_model(spark, sf01, config=SMALL)
+    assert second.split("/")[-1] == first.split("/")[-1]
+    monkeypatch.setattr(modeling.propensity, "fit", real_fit)
+    _, third = modeling.fitted_model(spark, sf01, config=SMALL, refit=True)
+    assert third.split("/")[-1] != first.split("/")[-1]

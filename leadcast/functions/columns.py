@@ -24,10 +24,6 @@ def as_date(value: DateLike | None, name: str = "as_of") -> _dt.date:
     return _dt.date.fromisoformat(str(value))
 
 
-def date_lit(value: DateLike) -> Column:
-    return F.lit(as_date(value))
-
-
 def clip(col: Column, lo: float | int, hi: float | int) -> Column:
     """Clamp to [lo, hi] keeping NULL as NULL (``least``/``greatest`` would skip NULLs)."""
     return F.when(col.isNull(), None).when(col < lo, F.lit(lo)).when(col > hi, F.lit(hi)).otherwise(col)

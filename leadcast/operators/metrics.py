@@ -26,8 +26,6 @@ CAPTURE_SHARES = (("t50", "leads_at_t50", Fraction(1, 2)), ("t90", "leads_at_t90
 #: Percentile defining the top decile for lift.
 LIFT_QUANTILE = 0.9
 
-CURVE_COLUMNS = ["propensity_score", "n_leads", "n_converters", "cum_leads", "cum_converters", "capture_rate",
-                 "contact_rate"]
 THRESHOLD_COLUMNS = ["t50", "t90", "t95", "base_rate", "leads_at_t50", "leads_at_t90", "leads_at_t95"]
 METRIC_COLUMNS = ["auroc", "aucpr", "base_rate", "lift_top10"]
 

@@ -26,7 +26,6 @@ VALID_SCORE_RANGE = (-0.01, 1.01)
 #: Default staging cut-offs on the raw score.
 HOT_CUTOFF, WARM_CUTOFF = 0.42, 0.18
 
-STAGED_COLUMNS = ["lead_id", "propensity_score", "model_version", "score_date", "lead_tier"]
 
 
 def parse_predictions(predictions: DataFrame) -> DataFrame:

@@ -56,14 +56,6 @@ def fresh_store(spark: SparkSession, name: str) -> str:
     return f"{store_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; jobs that cut lineage require it to be set."""
-    directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder before running this job")
-    return directory
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 

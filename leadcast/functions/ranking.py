@@ -31,15 +31,19 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[Column
 
     ``order_cols`` are sort orders (e.g. ``F.col("score").desc()``) that must be unique
     within a group for the totals to be well defined; aggregate to distinct keys first.
-    The input is read three times (range sampling, totals, rows), so it is materialised
-    once unless the caller already did.
+
+    Range boundaries come from sampling, so two executions of the same exchange may cut
+    the key range differently.  The partition id is therefore written into the rows and
+    checkpointed once; totals, offsets and the within-partition sums all read that one
+    assignment, however often the result is recomputed.  The input is also materialised
+    first (it is read by the sampling job and the shuffle) unless the caller already did.
     """
     spark = df.sparkSession
     if materialize_input:
         df = materialize(df)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in group_cols], *order_cols)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id())
+    tagged = materialize(ranged.withColumn("_pid", F.spark_partition_id()))
     totals = tagged.groupBy("_pid", *group_cols).agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *group_cols,
@@ -60,9 +64,11 @@ def descending_rank(df: DataFrame, group_cols: list[str], score_col: str, rank_c
 
     The rank of a row is one plus the rows of its group with a strictly higher score,
     computed on distinct (group, score) keys so repeated scores cost nothing extra.
-    NULL group values form one group.  Scores must not be NULL.
+    NULL group values form one group.  Scores must not be NULL.  ``df`` is read twice
+    (counts and the join back), so pass a materialised frame when it is expensive.
     """
     counts = df.groupBy(*group_cols, score_col).agg(F.count(F.lit(1)).alias("_n"))
-    cum = running_totals(counts, group_cols, [F.col(score_col).desc()], ["_n"], num_partitions)
+    cum = running_totals(counts, group_cols, [F.col(score_col).desc()], ["_n"], num_partitions,
+                         materialize_input=False)
     ranks = cum.select(*group_cols, score_col, (F.col("cum__n") - F.col("_n") + 1).cast("int").alias(rank_col))
     return _null_safe_join(df, ranks, [*group_cols, score_col])

@@ -24,7 +24,7 @@ from leadcast.model.splits import stratified_folds, stratified_split
 from leadcast.operators import behavior, features, mart, metrics, staging
 from leadcast.plans import training
 from leadcast.plans.warehouse import CALL_LIST_CLUSTER, read_call_list
-from leadcast.session import fresh_store, prepare_session, store_root
+from leadcast.session import fresh_store, materialize, prepare_session, store_root
 from leadcast.sources import store
 from leadcast.sources.tables import TABLES_FOR_TRAINING, Tables
 
@@ -195,16 +195,14 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str, as_of: DateLike = D
     """Fit on the 80% side of the stratified split; AUROC, average precision, base rate and lift on the 20%."""
     prepare_session(spark)
     matrix, vocab = _training_matrix(spark, tables_dir, as_of)
-    split = stratified_split(matrix, "converted", config.seed, config.test_share).cache()
+    split = materialize(stratified_split(matrix, "converted", config.seed, config.test_share))
     full, _ = fitted_model(spark, tables_dir, as_of, config)
     model = propensity.fit(split.where(~F.col("in_test")).drop("in_test"), vocab, config, n_trees=full.n_trees)
     held = split.where(F.col("in_test")).drop("in_test")
     scored = model.predict(held, ["lead_id", "converted"]).select(
         F.col("propensity_score").alias("score"), F.col("converted").alias("label"))
     result = metrics.evaluate(scored).select("n_rows", *metrics.METRIC_COLUMNS)
-    out = spark.createDataFrame([result.first()], result.schema)
-    split.unpersist()
-    return out
+    return spark.createDataFrame([result.first()], result.schema)
 
 
 def model_save_load_roundtrip(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,

@@ -170,3 +170,15 @@ def test_registry_reuses_saved_model(spark, sf01, monkeypatch):
     monkeypatch.setattr(modeling.propensity, "fit", real_fit)
     _, third = modeling.fitted_model(spark, sf01, config=SMALL, refit=True)
     assert third.split("/")[-1] != first.split("/")[-1]
+
+
+def test_split_is_stable_across_recomputation(spark):
+    df = _labels(spark, 250, 4750).repartition(9)
+    split = stratified_split(df)
+    counts = {
+        split.where("in_test").count(),
+        sum(r["in_test"] for r in split.collect()),
+        split.groupBy("in_test").count().where("in_test").first()["count"],
+        split.where("in_test").join(df, "lead_id").count(),
+    }
+    assert counts == {1000}

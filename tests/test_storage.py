@@ -79,3 +79,7 @@ def test_rejected_and_staged_partition_the_documents(spark, odd):
     rejected = staging.rejected_predictions(preds).count()
     staged = staging.stage_all_days(preds).count()
     assert rejected + staged == preds.count()
+
+
+def test_mart_backfill_matches_sql(spark, sf01):
+    assert_same_rows(w.mart_backfill(spark, sf01), oracle(sf01, "mart_backfill"))

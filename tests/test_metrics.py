@@ -11,7 +11,7 @@ from leadcast.plans import evaluation as ev
 from conftest import assert_same_rows, oracle
 
 JOBS = ["capture_curve", "capture_thresholds", "evaluate_scores", "evaluate_by_model_version",
-        "tier_conversion_summary", "tier_by_capture_thresholds"]
+        "tier_conversion_summary", "tier_by_capture_thresholds", "isotonic_calibration_map"]
 
 TEN_SCORES = [.9, .8, .7, .6, .5, .4, .3, .2, .1, .05]
 TEN_LABELS = [1, 0, 1, 0, 0, 1, 0, 1, 0, 0]

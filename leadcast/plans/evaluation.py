@@ -78,7 +78,7 @@ def tier_by_capture_thresholds(spark: SparkSession, tables_dir: str, as_of: Date
 
 def tier_conversion_summary(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_SCORE_DATE,
                             version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
-    """Leads, converters and capture per staging tier, to judge how efficient the cut-offs are."""
+    """Leads, converters and capture per staging tier, to assess how efficient the cut-offs are."""
     prepare_session(spark)
     return metrics.tier_summary(scored_set(spark, tables_dir, as_of, version))
 

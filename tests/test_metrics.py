@@ -25,6 +25,7 @@ def test_metric_job_matches_sql(spark, request, which, name):
 
 
 def _scored(spark, scores, labels):
+    # made-up scored leads
     return spark.createDataFrame([(f"L{i}", float(s), int(y)) for i, (s, y) in enumerate(zip(scores, labels))],
                                  "lead_id string, score double, label int")
 

@@ -19,6 +19,7 @@ SMALL = PropensityConfig(max_trees=12, max_depth=3, early_stopping_rounds=4, fir
 
 
 def _labels(spark, n_pos, n_neg):
+    # made-up lead ids and labels
     rows = [(f"L{i:05d}", 1) for i in range(n_pos)] + [(f"L{i + n_pos:05d}", 0) for i in range(n_neg)]
     return spark.createDataFrame(rows, "lead_id string, converted int")
 

@@ -25,6 +25,7 @@ SLOW = settings(max_examples=8, deadline=None, suppress_health_check=list(Health
 
 
 def _events(spark, rows):
+    # made-up interaction events
     data = [(lead, DAY - dt.timedelta(days=ago), etype, channel) for lead, ago, etype, channel in rows]
     return spark.createDataFrame(data, "lead_id string, event_date date, event_type string, channel string")
 

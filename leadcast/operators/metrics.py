@@ -184,3 +184,35 @@ def average_precision(scored: DataFrame, group_cols: list[str] | None = None) ->
     return c.groupBy(*groups).agg(
         F.sum(F.when(F.col("tot_p") > 0, F.col("p") / F.col("tot_p") * (F.col("cum_p") / F.col("cum_n"))))
         .alias("aucpr"))
+
+
+#: Score-drift bins: equal-width on [0, 1], a score of 1.0 in the last bin.
+DRIFT_BINS = 10
+#: Floor of a bin share in the stability index, so an empty bin does not make it infinite.
+DRIFT_SHARE_FLOOR = 1e-4
+
+
+def score_drift(staged: DataFrame, bins: int = DRIFT_BINS, floor: float = DRIFT_SHARE_FLOOR) -> DataFrame:
+    """Population stability index of each (model_version, score_date) against that version's previous day.
+
+    PSI = sum over bins of (s - s_prev) * ln(s / s_prev), shares floored at ``floor``.
+    The first day of a version has no previous day and a NULL index.  Work is one
+    aggregate per (version, date, bin); the per-version date sequence is tiny.
+    """
+    binned = staged.select("model_version", "score_date",
+                           F.least(F.floor(F.col("propensity_score") * bins), F.lit(bins - 1)).cast("int").alias("bin"))
+    counts = binned.groupBy("model_version", "score_date", "bin").agg(F.count(F.lit(1)).alias("n"))
+    days = counts.groupBy("model_version", "score_date").agg(F.sum("n").alias("n_rows"))
+    by_version = Window.partitionBy("model_version").orderBy("score_date")
+    days = days.withColumn("previous_date", F.lag("score_date").over(by_version))
+    grid = days.select("model_version", "score_date", "previous_date", "n_rows",
+                       F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    share = (_null_safe_join(grid, counts, ["model_version", "score_date", "bin"], "left")
+             .select("model_version", "score_date", "previous_date", "n_rows", "bin",
+                     F.greatest(F.coalesce(F.col("n"), F.lit(0)) / F.col("n_rows"), F.lit(floor)).alias("s")))
+    prev = share.select("model_version", F.col("score_date").alias("previous_date"), "bin",
+                        F.col("s").alias("s_prev"))
+    paired = _null_safe_join(share, prev, ["model_version", "previous_date", "bin"], "left")
+    term = (F.col("s") - F.col("s_prev")) * F.log(F.col("s") / F.col("s_prev"))
+    return paired.groupBy("model_version", "score_date", "previous_date", "n_rows").agg(
+        F.when(F.col("previous_date").isNotNull(), F.sum(term)).alias("psi"))

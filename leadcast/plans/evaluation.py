@@ -124,3 +124,13 @@ def approx_lift_top10(spark: SparkSession, tables_dir: str, as_of: DateLike = DE
     values = metrics.approx_lift(scored_set(spark, tables_dir, as_of, version))
     return spark.createDataFrame([(float(values["p90"]), float(values["lift_top10"]), float(values["base_rate"]))],
                                  "p90 double, lift_top10 double, base_rate double")
+
+
+def lead_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day score drift (population stability index) of every model version's staged scores.
+
+    A sudden jump flags a broken prediction batch before its call list is published.
+    """
+    prepare_session(spark)
+    staged = staging.stage_all_days(Tables(spark, tables_dir).propensity_predictions)
+    return metrics.score_drift(staged)

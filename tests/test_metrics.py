@@ -128,3 +128,20 @@ def test_approx_lift_rank_error(spark, sf01):
     out = metrics.approx_lift(scored)
     scores = np.array([r["score"] for r in scored.select("score").collect()])
     assert np.mean(scores < out["p90"]) <= 0.91 and np.mean(scores <= out["p90"]) >= 0.89
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_score_drift_matches_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(ev.lead_score_drift(spark, tables), oracle(tables, "lead_score_drift"))
+
+
+def test_score_drift_is_zero_for_identical_days(spark):
+    import datetime as dt
+
+    # made-up staged scores: the same distribution on two days, then a shifted one
+    rows = [("v", dt.date(2024, 6, d), s) for d in (1, 2) for s in (0.05, 0.15, 0.15, 0.95)]
+    rows += [("v", dt.date(2024, 6, 3), s) for s in (0.95, 0.95, 0.95, 0.95)]
+    staged = spark.createDataFrame(rows, "model_version string, score_date date, propensity_score double")
+    got = {r["score_date"].day: r["psi"] for r in metrics.score_drift(staged).collect()}
+    assert got[1] is None and got[2] == pytest.approx(0.0) and got[3] > 1.0

@@ -24,11 +24,14 @@ from leadcast.session import materialize
 
 #: Most labelled texts that the models are fitted on, picked by a hash of their id.
 MAX_LABELLED = 10_000
-#: Features kept per category at most. Each must occur in enough texts, and the category's share
-#: among these must be far from its share among all: common words tell little, but add up in long texts.
+#: Features kept per category at most, and the texts that must contain one.
 FEATURES_PER_CATEGORY = 300
 MIN_TEXTS = 5
+#: The category's share among texts with a feature must be this far from its share among all, since
+#: common words tell little but add up in long texts ...
 MIN_SHIFT = 0.25
+#: ... and by so many standard errors, since among many rare words some stand out by chance.
+MIN_ERRORS = 3
 FOLDS = 5
 PREFIXES = (4, 5)
 TOXIC_PROBABILITY = 0.5
@@ -46,7 +49,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 200) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.3, rounds: int = 200) -> np.ndarray:
     """Weights (the last one is the bias) of a ridge logistic regression, by accelerated gradient descent."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     w = np.zeros(x.shape[1], x.dtype)
@@ -130,8 +133,9 @@ def fit_chain(labelled: DataFrame, categories: list[str], id_col: str = "doc_id"
     for i in range(len(categories)):
         share = (totals[i + 1] or 0) / max(totals[0], 1)
         shift = F.abs(F.col(f"n_{i}") / F.col("n") - share)
-        best = (counts.where(shift >= MIN_SHIFT).orderBy((shift * F.sqrt("n")).desc(), "feature")
-                .limit(FEATURES_PER_CATEGORY))
+        error = max(share * (1 - share), 1e-9) ** 0.5 / F.sqrt("n")
+        telling = counts.where((shift >= MIN_SHIFT) & (shift >= MIN_ERRORS * error))
+        best = telling.orderBy((shift * F.sqrt("n")).desc(), "feature").limit(FEATURES_PER_CATEGORY)
         chosen |= {r.feature for r in best.select("feature").collect()}
     names = sorted(chosen)
     seen = ClassifierChain(categories, {name: i for i, name in enumerate(names)}, [])

@@ -34,8 +34,6 @@ AGE_LABELS = [0, 1, 2, 3, 4]
 
 #: Vocabulary kinds, the column each comes from, and the feature-name prefix of its values.
 VOCABULARY_KINDS = {"product_code": "has_product_", "broker_segment": "seg_", "lead_source": "src_"}
-#: Refuse vocabularies larger than this: a one-hot layout that wide means a wrong column.
-MAX_VOCABULARY = 10_000
 
 RFM_COLUMNS = ["lead_id", "recency_days", "frequency_contacts", "monetary_premium", "monetary_tier", "rfm_composite"]
 PRODUCT_COLUMNS = ["lead_id", "has_product", "n_active_products"]
@@ -71,10 +69,7 @@ class Vocabulary:
 
 
 def _distinct_values(col: DataFrame, name: str) -> list[str]:
-    top = col.distinct().limit(MAX_VOCABULARY + 1).collect()
-    if len(top) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} distinct {name} values; refusing to one-hot encode them")
-    return sorted(r[0] for r in top)
+    return sorted(r[name] for r in col.distinct().collect())
 
 
 def active_products(lead_products: DataFrame) -> DataFrame:
@@ -99,28 +94,23 @@ def derive_vocabulary(lead_products: DataFrame, crm_profiles: DataFrame) -> Voca
         kinds.append(crm_profiles.where(F.col(column).isNotNull())
                      .select(F.lit(column).alias("kind"), F.col(column).alias("value")))
     union = kinds[0].unionByName(kinds[1]).unionByName(kinds[2]).distinct()
-    rows = union.limit(len(VOCABULARY_KINDS) * (MAX_VOCABULARY + 1)).collect()
     values: dict[str, list[str]] = {k: [] for k in VOCABULARY_KINDS}
-    for kind, value in rows:
+    for kind, value in sorted(union.collect()):
         values[kind].append(value)
-    for kind, vals in values.items():
-        if len(vals) > MAX_VOCABULARY:
-            raise ValueError(f"more than {MAX_VOCABULARY} distinct {kind} values; refusing to one-hot encode them")
-        vals.sort()
     return Vocabulary(values)
 
 
 def _one_hot_map(keys: list[str], hit) -> Column:
     if not keys:
         return F.create_map().cast("map<string,double>")
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.when(hit(k), F.lit(1.0)).otherwise(F.lit(0.0)) for k in keys]))
+    names = F.array(*[F.lit(k) for k in keys])
+    return F.map_from_arrays(names, F.transform(names, lambda k: F.when(hit(k), F.lit(1.0)).otherwise(F.lit(0.0))))
 
 
 def constant_map(keys: list[str], value: float) -> Column:
     if not keys:
         return F.create_map().cast("map<string,double>")
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(float(value)) for _ in keys]))
+    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array_repeat(F.lit(float(value)), len(keys)))
 
 
 def rfm_features(leads: DataFrame, as_of: DateLike, carry: tuple[str, ...] = ()) -> DataFrame:

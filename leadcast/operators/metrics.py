@@ -120,7 +120,7 @@ def evaluate(scored: DataFrame, group_cols: list[str] | None = None) -> DataFram
     out = _null_safe_join(first, top, groups)
     neg = F.col("_N") - F.col("_P")
     base = F.col("_P") / F.col("_N")
-    return out.select(
+    result = out.select(
         *([] if group_cols is None else groups),
         F.col("_N").alias("n_rows"),
         F.when((F.col("_P") > 0) & (neg > 0), F.col("_auc") / (F.col("_P") * neg)).alias("auroc"),
@@ -128,6 +128,11 @@ def evaluate(scored: DataFrame, group_cols: list[str] | None = None) -> DataFram
         base.alias("base_rate"),
         F.when(F.col("_P") > 0, F.col("_top_rate") / base).otherwise(F.lit(0.0)).alias("lift_top10"),
         "p90")
+    if group_cols is not None:
+        return result
+    # a set without rows still gives its one row
+    one = result.agg(*[F.max(c).alias(c) for c in result.columns])
+    return one.withColumn("n_rows", F.coalesce("n_rows", F.lit(0).cast("bigint")))
 
 
 def tier_summary(scored: DataFrame, tier_col: str = "lead_tier") -> DataFrame:

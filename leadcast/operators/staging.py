@@ -1,7 +1,8 @@
 """Staging of raw batch-prediction documents: parse, validate, clamp and tier.
 
 Each prediction is one JSON document.  It is parsed once with ``from_json`` into
-string fields, so a missing key, a JSON null or a truncated document gives NULL, a
+string fields, as the only element of an array, since the parser ignores text after
+the first value.  A missing key, a JSON null or a truncated document gives NULL, a
 quoted number still reads as a number, and nothing raises: bad documents are
 excluded (and can be quarantined) instead of failing the run.  Parsing is a pure
 projection with no shuffle.
@@ -21,6 +22,8 @@ PREDICTION_SCHEMA = T.StructType([T.StructField(k, T.StringType(), True) for k i
 
 #: Text accepted as a score: a JSON number, bare or quoted (surrounding spaces allowed).
 JSON_NUMBER = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+#: Text accepted as a time: an ISO-8601 date, with or without a time of day, seconds and an offset.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
 #: Raw scores outside this range are treated as corrupt and rejected.
 VALID_SCORE_RANGE = (-0.01, 1.01)
 #: Default staging cut-offs on the raw score.
@@ -30,9 +33,14 @@ HOT_CUTOFF, WARM_CUTOFF = 0.42, 0.18
 
 def parse_predictions(predictions: DataFrame) -> DataFrame:
     """Add lead_id, raw score, model_version, the score instant and its UTC date to each document."""
-    doc = F.from_json(F.col("prediction"), PREDICTION_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = predictions.select("prediction", doc.alias("_doc"))
-    ts = F.col("_doc.score_timestamp").try_cast("timestamp")
+    docs = F.from_json(F.concat(F.lit("["), "prediction", F.lit("]")), T.ArrayType(PREDICTION_SCHEMA),
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    whole = F.col("prediction").rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size("_docs") == 1)
+    parsed = predictions.select("prediction", docs.alias("_docs")).select(
+        "prediction", F.when(whole, F.get("_docs", F.lit(0))).alias("_doc"))
+    time_text = F.col("_doc.score_timestamp")
+    with_seconds = F.regexp_replace(time_text, r"^(.{10}[T ]\d{2}:\d{2})(Z|[+-].*)?$", "$1:00$2")
+    ts = F.when(time_text.rlike(ISO_TIME), with_seconds.try_cast("timestamp"))
     score_text = F.col("_doc.score")
     score = F.when(score_text.rlike(JSON_NUMBER), score_text.try_cast("double"))
     return parsed.select(

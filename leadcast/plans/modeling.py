@@ -23,7 +23,7 @@ from leadcast.model.propensity import PropensityConfig, PropensityModel
 from leadcast.model.splits import stratified_folds, stratified_split
 from leadcast.operators import behavior, features, mart, metrics, staging
 from leadcast.plans import training
-from leadcast.plans.warehouse import CALL_LIST_CLUSTER, read_call_list
+from leadcast.plans.warehouse import CALL_LIST_CLUSTER, RETENTION_DAYS, read_call_list
 from leadcast.session import fresh_store, materialize, prepare_session, store_root
 from leadcast.sources import store
 from leadcast.sources.tables import TABLES_FOR_TRAINING, Tables
@@ -247,21 +247,24 @@ def daily_scoring_run(spark: SparkSession, tables_dir: str, as_of: DateLike = DE
                       config: PropensityConfig = PropensityConfig()) -> DataFrame:
     """Score the active leads with the saved model, export the documents, stage them and publish the call list.
 
-    Staging tiers the exported scores with the model's own capture cut-offs.
+    Staging tiers the exported scores with the model's own capture cut-offs. The documents carry the
+    scores in full, since a rounded score at a cut-off could change its tier; the call list rounds them.
     """
     prepare_session(spark)
     day = as_date(as_of)
     tables = Tables(spark, tables_dir)
     model = PropensityModel.load(spark, model_path) if model_path else fitted_model(spark, tables_dir, day, config)[0]
     root = store_dir or fresh_store(spark, "daily_scoring_run")
-    scores = tier_scores(score_leads(spark, tables, model, day), model.thresholds, day)
+    scores = score_leads(spark, tables, model, day).withColumn("score_date", F.lit(day))
     version = f"{MODEL_VERSION_PREFIX}-{model.n_trees}t"
     export_predictions(scores, f"{root}/propensity_predictions", version)
     exported = store.read_partition(spark, f"{root}/propensity_predictions", EXPORT_SCHEMA, day)
     staged = staging.stage_scores(exported.select("prediction"), day, hot=model.thresholds["t50"],
                                   warm=model.thresholds["t90"])
+    staged = staged.withColumn("propensity_score", F.bround("propensity_score", 6))
     behaviour = behavior.feat_behavioral(tables.raw_events, tables.dim_leads, day)
     calls = mart.build_call_list(staged, tables.dim_leads, tables.dim_customers, tables.stg_lead_arguments,
                                  behaviour, day)
-    store.write_partitions(calls, f"{root}/mart_lead_scoring", cluster_cols=CALL_LIST_CLUSTER)
+    store.write_partitions(calls, f"{root}/mart_lead_scoring", cluster_cols=CALL_LIST_CLUSTER, dates=[day])
+    store.purge_before(spark, f"{root}/mart_lead_scoring", day - _dt.timedelta(days=RETENTION_DAYS))
     return read_call_list(spark, f"{root}/mart_lead_scoring", day)

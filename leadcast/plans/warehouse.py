@@ -1,14 +1,14 @@
 """Daily warehouse jobs: behaviour features, staging, the call list, backfills and retention.
 
 Each job reads the input tables under ``tables_dir`` and publishes to tables under a
-store folder.  A store folder passed in is reused (that is what makes backfills
-resumable); when none is given the job takes a new folder under the session's store
+store folder.  A store folder passed in is reused; when none is given the job takes a new folder under the session's store
 root, so one run never sees another run's partitions.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ from leadcast.sources.tables import Tables
 DEFAULT_RUN_DATE = _dt.date(2024, 6, 30)
 #: The call list keeps this many days before the run date (eight score dates in all).
 RETENTION_DAYS = 7
-#: Clustering of the stored call list within each date.
-CALL_LIST_CLUSTER = ["lead_tier", "product_target"]
+#: Clustering of the stored call list within each date. The lead splits a large tier and product among tasks.
+CALL_LIST_CLUSTER = ["lead_tier", "product_target", "lead_id"]
 #: Dates computed per Spark job in a backfill; progress is saved after each group.
 DATES_PER_JOB = 10
 
@@ -46,6 +46,17 @@ def _runs(days: list[_dt.date], size: int) -> list[tuple[_dt.date, _dt.date]]:
     return [(r[0], r[-1]) for r in runs]
 
 
+def _backfill(spark: SparkSession, build: Callable[[_dt.date, _dt.date], DataFrame], path: str, days: list[_dt.date],
+              dates_per_job: int, run: str | None, cluster_cols: list[str] | None = None) -> None:
+    """Replace the stored ``days`` group by group, except those that the named run has finished."""
+    done = store.finished_dates(spark, path, run) if run else set()
+    for lo, hi in _runs([d for d in days if d not in done], dates_per_job):
+        group = _dates(lo, hi)
+        store.write_partitions(build(lo, hi), path, cluster_cols=cluster_cols, dates=group)
+        if run:
+            store.finish_dates(spark, path, run, group)
+
+
 # ---------------------------------------------------------------- populations and staging
 
 def active_leads(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_RUN_DATE) -> DataFrame:
@@ -99,7 +110,7 @@ def build_feat_behavioral(spark: SparkSession, tables_dir: str, start: DateLike,
 def publish_feat_behavioral(spark: SparkSession, tables_dir: str, as_of: DateLike, feature_table: str) -> DataFrame:
     """Write the ``score_date = as_of`` partition of the feature table (replacing it) and return its rows."""
     day = as_date(as_of)
-    store.write_partitions(build_feat_behavioral(spark, tables_dir, day), feature_table)
+    store.write_partitions(build_feat_behavioral(spark, tables_dir, day), feature_table, dates=[day])
     return store.read_partition(spark, feature_table, FEAT_BEHAVIORAL_SCHEMA, day)
 
 
@@ -112,18 +123,17 @@ def feat_behavioral_daily(spark: SparkSession, tables_dir: str, as_of: DateLike
 
 def feat_behavioral_backfill(spark: SparkSession, tables_dir: str, start: DateLike = _dt.date(2024, 6, 21),
                              end: DateLike = DEFAULT_RUN_DATE, feature_table: str | None = None,
-                             dates_per_job: int = DATES_PER_JOB) -> DataFrame:
-    """Rebuild the feature table for a range of dates; a restart computes only dates not yet written.
+                             dates_per_job: int = DATES_PER_JOB, run: str | None = None) -> DataFrame:
+    """Rebuild the feature table for a range of dates, replacing what is stored.
 
-    Missing dates are computed in groups of consecutive days, one Spark job per group
+    A restart under the same ``run`` name computes only the dates which that run has not finished.
+    Dates are computed in groups of consecutive days, one Spark job per group
     (each event is expanded to the dates of the group whose 90-day scope holds it).
     """
     prepare_session(spark)
     path = feature_table or fresh_store(spark, "feat_behavioral")
-    done = set(store.stored_dates(spark, path))
-    missing = [d for d in _dates(start, end) if d not in done]
-    for lo, hi in _runs(missing, dates_per_job):
-        store.write_partitions(build_feat_behavioral(spark, tables_dir, lo, hi), path)
+    _backfill(spark, lambda lo, hi: build_feat_behavioral(spark, tables_dir, lo, hi), path, _dates(start, end),
+              dates_per_job, run)
     return store.read_range(spark, path, FEAT_BEHAVIORAL_SCHEMA, start, end)
 
 
@@ -153,7 +163,7 @@ def publish_call_list(spark: SparkSession, tables_dir: str, as_of: DateLike | No
         raise ValueError("as_of is required: the call list is published for one explicit date")
     day = as_date(as_of)
     rows = build_call_list(spark, tables_dir, day, behaviour=behaviour, staged=staged)
-    store.write_partitions(rows, call_list_table, cluster_cols=CALL_LIST_CLUSTER)
+    store.write_partitions(rows, call_list_table, cluster_cols=CALL_LIST_CLUSTER, dates=[day])
     store.purge_before(spark, call_list_table, day - _dt.timedelta(days=retention_days))
     return read_call_list(spark, call_list_table, day)
 
@@ -182,17 +192,16 @@ def broker_call_list_summary(spark: SparkSession, tables_dir: str, as_of: DateLi
 
 def mart_backfill(spark: SparkSession, tables_dir: str, start: DateLike = _dt.date(2024, 6, 23),
                   end: DateLike = DEFAULT_RUN_DATE, call_list_table: str | None = None,
-                  dates_per_job: int = DATES_PER_JOB) -> DataFrame:
-    """Rebuild the stored call list for a range of dates; a restart computes only dates not yet written.
+                  dates_per_job: int = DATES_PER_JOB, run: str | None = None) -> DataFrame:
+    """Rebuild the stored call list for a range of dates, replacing what is stored.
 
-    Partitions outside the range are never touched; a rerun of a date replaces its partition.
+    A restart under the same ``run`` name computes only the dates which that run has not finished.
+    Partitions outside the range are never touched.
     """
     prepare_session(spark)
     path = call_list_table or fresh_store(spark, "mart_lead_scoring")
-    done = set(store.stored_dates(spark, path))
-    missing = [d for d in _dates(start, end) if d not in done]
-    for lo, hi in _runs(missing, dates_per_job):
-        store.write_partitions(build_call_list(spark, tables_dir, lo, hi), path, cluster_cols=CALL_LIST_CLUSTER)
+    _backfill(spark, lambda lo, hi: build_call_list(spark, tables_dir, lo, hi), path, _dates(start, end),
+              dates_per_job, run, CALL_LIST_CLUSTER)
     return store.read_range(spark, path, MART_SCHEMA, start, end)
 
 

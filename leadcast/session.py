@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 STORE_ROOT_CONF = "leadcast.store.root"
 
 
-def build_session(master: str = "local[*]", app_name: str = "leadcast", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "leadcast", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A session configured the way every job here expects: UTC, ANSI on, AQE on, no UI."""
+    """A session configured the way every job here expects: UTC, ANSI on, AQE on, no UI.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -31,6 +33,8 @@ def build_session(master: str = "local[*]", app_name: str = "leadcast", shuffle_
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -1,7 +1,8 @@
 """Date-partitioned Parquet tables: the feature table, the call list and the quarantine.
 
-* Writes replace only the partitions present in the output (dynamic partition
-  overwrite), so rerunning a day never duplicates rows or touches other days.
+* Writes replace the partitions present in the output (dynamic partition overwrite)
+  and empty the written dates that have no rows now, so rerunning a day never
+  duplicates rows, keeps stale ones or touches other days.
 * Readers must name a partition; the filter on the partition column prunes every
   other folder before any file is opened.
 * Partition listing and the retention purge use the Hadoop file system of the
@@ -43,17 +44,44 @@ def is_table(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str = "score_date",
-                     cluster_cols: list[str] | None = None) -> None:
+                     cluster_cols: list[str] | None = None, dates: list[_dt.date] | None = None) -> None:
     """Overwrite the partitions present in ``df`` and leave every other partition as it is.
 
-    Rows are sorted within each task by the partition and clustering columns, so each
-    file holds contiguous runs and Parquet min/max statistics can skip row groups.
+    ``dates`` are those that ``df`` was computed for: a stored one without rows in ``df`` is emptied.
+    With clustering columns, tasks take ranges of them, so each file covers few of their values
+    and readers can skip the others by Parquet's min/max statistics.
     """
     spark = df.sparkSession
     _mark_table(spark, path)
+    stored = set(stored_dates(spark, path, partition_col)) & set(dates or [])
+    before = {d: _files(spark, f"{path}/{partition_col}={d}") for d in stored}
+    if cluster_cols:
+        df = df.repartitionByRange(partition_col, *cluster_cols)
     ordered = df.sortWithinPartitions(partition_col, *(cluster_cols or []))
     (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+    for day, files in before.items():
+        folder = f"{path}/{partition_col}={day}"
+        if _files(spark, folder) == files:  # not replaced, so the day has no rows now
+            spark.createDataFrame([], df.drop(partition_col).schema).write.mode("overwrite").parquet(folder)
+
+
+def _files(spark: SparkSession, folder: str) -> set[str]:
+    jpath, fs = _fs(spark, folder)
+    return {status.getPath().getName() for status in fs.listStatus(jpath)}
+
+
+def finished_dates(spark: SparkSession, path: str, run: str) -> set[_dt.date]:
+    """Dates that the backfill named ``run`` has written to a table so far."""
+    jpath, fs = _fs(spark, f"{path}/_backfills/{run}")
+    return {_dt.date.fromisoformat(name) for name in _files(spark, f"{path}/_backfills/{run}")} if fs.exists(jpath) else set()
+
+
+def finish_dates(spark: SparkSession, path: str, run: str, dates: list[_dt.date]) -> None:
+    """Note that the backfill named ``run`` has written these dates."""
+    for day in dates:
+        jpath, fs = _fs(spark, f"{path}/_backfills/{run}/{day}")
+        fs.create(jpath, True).close()
 
 
 def stored_dates(spark: SparkSession, path: str, partition_col: str = "score_date") -> list[_dt.date]:

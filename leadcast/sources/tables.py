@@ -52,11 +52,12 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a CSV file (or folder) with a header, using the declared schema of ``name``.
 
-    ISO dates and timestamps parse directly; a malformed value becomes NULL.
+    Columns are found by their names in the header; a missing one is an error. ISO dates and
+    timestamps parse directly; a malformed value becomes NULL.
     """
-    return (spark.read.schema(SCHEMAS[name]).option("header", True).option("mode", "PERMISSIVE")
-            .option("dateFormat", "yyyy-MM-dd").option("ignoreLeadingWhiteSpace", False)
+    text = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))
+    return text.select(*[text[f.name].try_cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
 
 
 def write_csv(df: DataFrame, path: str) -> None:

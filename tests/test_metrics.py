@@ -8,7 +8,7 @@ import pytest
 from leadcast.operators import metrics
 from leadcast.plans import evaluation as ev
 
-from conftest import assert_same_rows, oracle
+from comparison import assert_same_rows, oracle
 
 JOBS = ["capture_curve", "capture_thresholds", "evaluate_scores", "evaluate_by_model_version",
         "tier_conversion_summary", "tier_by_capture_thresholds", "isotonic_calibration_map"]

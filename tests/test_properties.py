@@ -12,7 +12,7 @@ from leadcast.functions.ranking import descending_rank
 from leadcast.operators import behavior, metrics
 from leadcast.plans import warehouse as w
 
-from conftest import rows_of
+from comparison import rows_of
 
 DAY = dt.date(2024, 6, 30)
 TYPES = ["CALL_ANSWERED", "CALL_MISSED", "QUOTE_VIEWED", "PROPOSAL_SENT", "EMAIL_OPENED", "EMAIL_CLICKED",

@@ -9,7 +9,7 @@ from leadcast.operators import behavior, features, mart
 from leadcast.plans import training
 from leadcast.sources.tables import TABLES_FOR_TRAINING, Tables, write_csv
 
-from conftest import rows_of
+from comparison import rows_of
 
 
 def test_training_matrix_from_csv_equals_parquet(spark, sf01, scratch):

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 
 from leadcast.operators import staging
 
-from conftest import SQL_DIR, assert_same_rows
+from comparison import SQL_DIR, assert_same_rows
 
 ABSENT = object()
 scores = st.one_of(

@@ -11,7 +11,7 @@ from leadcast.plans import warehouse as w
 from leadcast.sources import store
 from leadcast.sources.outputs import MART_SCHEMA
 
-from conftest import assert_same_rows, oracle, rows_of
+from comparison import assert_same_rows, oracle, rows_of
 
 
 def _new_dir(scratch):

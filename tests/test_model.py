@@ -145,11 +145,16 @@ def test_daily_scoring_run_exports_stages_and_publishes(spark, sf01, scratch, sm
     docs = store.read_partition(spark, f"{run_dir}/propensity_predictions", modeling.EXPORT_SCHEMA, "2024-06-30")
     scores = modeling.score_leads(spark, Tables(spark, sf01), model, "2024-06-30")
     assert docs.count() == scores.count()
-    staged = staging.stage_scores(docs.select("prediction"), "2024-06-30")
-    tiered = modeling.tier_scores(scores, model.thresholds, "2024-06-30")
+    # scores tie at the cut-offs, and every tier must still survive the export
+    staged = staging.stage_scores(docs.select("prediction"), "2024-06-30", hot=model.thresholds["t50"],
+                                  warm=model.thresholds["t90"])
+    tiered = {r["lead_id"]: r for r in modeling.tier_scores(scores, model.thresholds, "2024-06-30").collect()}
+    assert {r["lead_id"]: r["lead_tier"] for r in staged.collect()} == {k: r["lead_tier"] for k, r in tiered.items()}
     assert sorted((r["lead_id"], r["propensity_score"]) for r in staged.collect()) == \
-        sorted((r["lead_id"], r["propensity_score"]) for r in tiered.collect())
+        sorted((r["lead_id"], r["propensity_score"]) for r in scores.collect())
     assert all(r["lead_tier"] in ("HOT", "WARM") for r in calls)
+    assert all((r["propensity_score"], r["lead_tier"]) ==
+               (tiered[r["lead_id"]]["propensity_score"], tiered[r["lead_id"]]["lead_tier"]) for r in calls)
 
 
 def rows_of_dicts(df):

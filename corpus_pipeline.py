@@ -38,13 +38,16 @@ def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
 
-    Repeated rows are kept once. Documents without an id stay, as no group can be named by them.
+    A document without an id stays only if its whole group has none. Rows that share an id but
+    not a text are different documents; rows that repeat both are kept once.
     """
-    found = simhash.near_duplicate_texts(docs)
-    copies = found.where("id != component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc_id"),
+                   F.xxhash64("text").alias("text_hash"))
+    found = simhash.near_duplicate_texts(docs.select(key.alias("key"), "text"), id_col="key")
+    copies = found.where("id != component").select(F.col("id").alias("copy")).distinct()
+    return docs.join(copies, key == copies["copy"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -47,6 +47,18 @@ def test_stages_keep_clean_documents_and_act_on_the_rest(spark, tmp_path):
     assert sum(len(np.frombuffer(r.tokens, "<u4")) for r in pieces) == sum({r.doc_id: r.doc_tokens for r in pieces}.values())
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark, tmp_path):
+    rng = random.Random(2)
+    a, b, c, d = (" ".join("".join(rng.choices("aeiourstln", k=5)) for _ in range(80)) for _ in range(4))
+    # made-up rows: ids that repeat with other texts, and rows without an id
+    rows = [(1, a), (2, b), (2, a), (2, b), (3, b), (None, a), (None, c), (None, c), (5, None), (6, ""), (None, None), (7, d)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, copy string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert found == sorted([(1, a), (2, b), (None, c), (5, None), (7, d)], key=str)
+
+
 def test_stages_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from leadcast.session import materialize
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating NULL as equal to NULL; the key columns appear once."""
     l, r = left.alias("_l"), right.alias("_r")
     cond = reduce(lambda a, b: a & b, [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys])
@@ -52,7 +52,7 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[Column
     within = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = tagged.select("*", *[F.sum(v).over(within).alias(f"_w_{v}") for v in value_cols])
-    joined = _null_safe_join(local, offsets, ["_pid", *group_cols])
+    joined = null_safe_join(local, offsets, ["_pid", *group_cols])
     out = joined.select(*df.columns, *[(F.col(f"_o_{v}") + F.col(f"_w_{v}")).alias(f"{prefix}{v}")
                                        for v in value_cols])
     return out
@@ -71,4 +71,4 @@ def descending_rank(df: DataFrame, group_cols: list[str], score_col: str, rank_c
     cum = running_totals(counts, group_cols, [F.col(score_col).desc()], ["_n"], num_partitions,
                          materialize_input=False)
     ranks = cum.select(*group_cols, score_col, (F.col("cum__n") - F.col("_n") + 1).cast("int").alias(rank_col))
-    return _null_safe_join(df, ranks, [*group_cols, score_col])
+    return null_safe_join(df, ranks, [*group_cols, score_col])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from leadcast.functions.ranking import _null_safe_join, running_totals
+from leadcast.functions.ranking import null_safe_join, running_totals
 from leadcast.session import materialize
 
 #: Shares of converters the capture thresholds must hold.
@@ -49,7 +49,7 @@ def curve(scored: DataFrame, group_cols: list[str] | None = None, score: str = "
     counts = materialize(score_counts(scored, groups, score, label))
     cum = running_totals(counts, groups, [F.col(score).desc()], ["n", "p"], materialize_input=False)
     totals = counts.groupBy(*groups).agg(F.sum("n").alias("tot_n"), F.sum("p").alias("tot_p"))
-    return _null_safe_join(cum, totals, groups)
+    return null_safe_join(cum, totals, groups)
 
 
 def capture_curve(scored: DataFrame) -> DataFrame:
@@ -114,10 +114,10 @@ def evaluate(scored: DataFrame, group_cols: list[str] | None = None) -> DataFram
         F.first("tot_n").alias("_N"), F.first("tot_p").alias("_P"))
     hh = F.lit(LIFT_QUANTILE) * (F.col("_N") - 1)
     first = first.withColumn("p90", F.col("_v_lo") + (hh - F.floor(hh)) * (F.col("_v_hi") - F.col("_v_lo")))
-    top = _null_safe_join(c, first.select(*groups, "p90"), groups).groupBy(*groups).agg(
+    top = null_safe_join(c, first.select(*groups, "p90"), groups).groupBy(*groups).agg(
         (F.sum(F.when(F.col("score") >= F.col("p90"), F.col("p")))
          / F.sum(F.when(F.col("score") >= F.col("p90"), F.col("n")))).alias("_top_rate"))
-    out = _null_safe_join(first, top, groups)
+    out = null_safe_join(first, top, groups)
     neg = F.col("_N") - F.col("_P")
     base = F.col("_P") / F.col("_N")
     result = out.select(
@@ -212,12 +212,12 @@ def score_drift(staged: DataFrame, bins: int = DRIFT_BINS, floor: float = DRIFT_
     days = days.withColumn("previous_date", F.lag("score_date").over(by_version))
     grid = days.select("model_version", "score_date", "previous_date", "n_rows",
                        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    share = (_null_safe_join(grid, counts, ["model_version", "score_date", "bin"], "left")
+    share = (null_safe_join(grid, counts, ["model_version", "score_date", "bin"], "left")
              .select("model_version", "score_date", "previous_date", "n_rows", "bin",
                      F.greatest(F.coalesce(F.col("n"), F.lit(0)) / F.col("n_rows"), F.lit(floor)).alias("s")))
     prev = share.select("model_version", F.col("score_date").alias("previous_date"), "bin",
                         F.col("s").alias("s_prev"))
-    paired = _null_safe_join(share, prev, ["model_version", "previous_date", "bin"], "left")
+    paired = null_safe_join(share, prev, ["model_version", "previous_date", "bin"], "left")
     term = (F.col("s") - F.col("s_prev")) * F.log(F.col("s") / F.col("s_prev"))
     return paired.groupBy("model_version", "score_date", "previous_date", "n_rows").agg(
         F.when(F.col("previous_date").isNotNull(), F.sum(term)).alias("psi"))

@@ -1,8 +1,7 @@
 """Model jobs: splits, tree-count selection, fitting, scoring, importance, evaluation and the daily scoring run.
 
-Fitting is the expensive step, so a session fits once per (tables, reference date,
-settings), saves the model under the store root and every later job loads it from
-there, exactly as a scheduled scoring job loads the model a training job saved.
+Training jobs save each model under the store root. Scoring jobs never train: they load the
+model at a given path, or else the newest one trained on the same tables, and fail without one.
 """
 
 from __future__ import annotations
@@ -10,23 +9,21 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadcast.functions.columns import DateLike, as_date, tier
-from leadcast.functions import ranking
-from leadcast.model import propensity, splits
+from leadcast.model import propensity
 from leadcast.model.propensity import PropensityConfig, PropensityModel
 from leadcast.model.splits import stratified_folds, stratified_split
-from leadcast.operators import behavior, features, mart, metrics, staging
+from leadcast.operators import behavior, mart, metrics, staging
 from leadcast.plans import training
 from leadcast.plans.warehouse import CALL_LIST_CLUSTER, RETENTION_DAYS, read_call_list
 from leadcast.session import fresh_store, materialize, prepare_session, store_root
 from leadcast.sources import store
-from leadcast.sources.tables import TABLES_FOR_TRAINING, Tables
+from leadcast.sources.tables import Tables
 
 DEFAULT_REFERENCE_DATE = _dt.date(2024, 6, 30)
 #: Model version written into exported prediction documents.
@@ -35,9 +32,6 @@ MODEL_VERSION_PREFIX = "leadcast-gbt"
 #: Stored layout of exported prediction documents.
 EXPORT_SCHEMA = T.StructType([T.StructField("prediction", T.StringType()), T.StructField("score_date", T.DateType())])
 
-_FITTED: dict[tuple, str] = {}
-#: Modules whose code defines a fitted model; a change to any of them invalidates saved models.
-_MODEL_CODE = (propensity, features, behavior, metrics, ranking, splits)
 _COMPLETE = "_model_complete"
 
 
@@ -45,32 +39,9 @@ def _training_matrix(spark: SparkSession, tables_dir: str, as_of: DateLike):
     return training.build_training_matrix(spark, Tables(spark, tables_dir), as_of)
 
 
-def _code_fingerprint() -> str:
-    digest = hashlib.sha256()
-    for module in _MODEL_CODE:
-        digest.update(Path(module.__file__).read_bytes())
-    return digest.hexdigest()
-
-
-def _inputs_fingerprint(spark: SparkSession, tables_dir: str) -> str:
-    """Sizes and modification times of the training inputs' files (one listing per table)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in TABLES_FOR_TRAINING:
-        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            files = fs.listFiles(path, True)
-            while files.hasNext():
-                st = files.next()
-                parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()
-
-
-def _registry_folder(spark: SparkSession, tables_dir: str, as_of: DateLike, config: PropensityConfig) -> str:
-    key = hashlib.sha256(repr((tables_dir, as_date(as_of).isoformat(), config.key(), _code_fingerprint(),
-                               _inputs_fingerprint(spark, tables_dir))).encode()).hexdigest()[:20]
+def _models_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where the models trained on the tables of one folder are kept."""
+    key = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:20]
     return f"{store_root(spark)}/propensity_models/{key}"
 
 
@@ -92,27 +63,29 @@ def _save_complete(spark: SparkSession, model: PropensityModel, path: str) -> No
     marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
 
 
-def fitted_model(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,
-                 config: PropensityConfig = PropensityConfig(), refit: bool = False) -> tuple[PropensityModel, str]:
-    """The model trained on ``tables_dir`` with ``config``, loaded from the model registry.
+def train_model(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,
+                config: PropensityConfig = PropensityConfig()) -> tuple[PropensityModel, str]:
+    """Fit a model and save it, which makes it the current one of these tables; returns it with its path.
 
-    Models are saved under ``<store root>/propensity_models/<key>``, the key hashing the
-    inputs' files, the reference date, the settings and the model code.  A job finds the
-    latest complete model there (even one saved by another application) and fits only
-    when none exists or ``refit`` is asked; nothing saved is ever overwritten.
+    Every model gets a folder of its own, so nothing saved is ever overwritten.
     """
-    key = (spark.sparkContext.applicationId, tables_dir, as_date(as_of), config.key())
-    path = None if refit else _FITTED.get(key)
+    matrix, vocab = _training_matrix(spark, tables_dir, as_of)
+    model = propensity.fit(matrix, vocab, config)
+    path = f"{_models_folder(spark, tables_dir)}/{uuid.uuid4().hex[:12]}"
+    _save_complete(spark, model, path)
+    return model, path
+
+
+def current_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """The newest complete model trained on these tables, whichever application saved it."""
+    path = _latest_complete(spark, _models_folder(spark, tables_dir))
     if path is None:
-        folder = _registry_folder(spark, tables_dir, as_of, config)
-        path = None if refit else _latest_complete(spark, folder)
-        if path is None:
-            matrix, vocab = _training_matrix(spark, tables_dir, as_of)
-            model = propensity.fit(matrix, vocab, config)
-            path = f"{folder}/{uuid.uuid4().hex[:12]}"
-            _save_complete(spark, model, path)
-        _FITTED[key] = path
-    return PropensityModel.load(spark, path), path
+        raise FileNotFoundError(f"no saved model for {tables_dir}: train one first, or name a model path")
+    return path
+
+
+def _saved_model(spark: SparkSession, tables_dir: str, model_path: str | None) -> PropensityModel:
+    return PropensityModel.load(spark, model_path or current_model_path(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- splits and selection
@@ -137,8 +110,8 @@ def select_boosting_rounds(spark: SparkSession, tables_dir: str, as_of: DateLike
                            config: PropensityConfig = PropensityConfig()) -> DataFrame:
     """Validation average precision per boosting round, and the round early stopping selects."""
     prepare_session(spark)
-    model, _ = fitted_model(spark, tables_dir, as_of, config)
-    rows = [(k + 1, v, k + 1 == model.n_trees) for k, v in enumerate(model.validation_curve)]
+    n_trees, curve = propensity.choose_rounds(*_training_matrix(spark, tables_dir, as_of), config)
+    rows = [(k, v, k == n_trees) for k, v in enumerate(curve, 1)]
     return spark.createDataFrame(rows, "boosting_round int, validation_aucpr double, selected boolean")
 
 
@@ -148,7 +121,7 @@ def fit_propensity_model(spark: SparkSession, tables_dir: str, as_of: DateLike =
                          config: PropensityConfig = PropensityConfig()) -> DataFrame:
     """Train and calibrate the model, save it, and return its in-sample capture thresholds."""
     prepare_session(spark)
-    model, _ = fitted_model(spark, tables_dir, as_of, config, refit=True)
+    model, _ = train_model(spark, tables_dir, as_of, config)
     return spark.createDataFrame([tuple(float(model.thresholds[c]) for c in metrics.THRESHOLD_COLUMNS)],
                                  ", ".join(f"{c} double" for c in metrics.THRESHOLD_COLUMNS))
 
@@ -167,49 +140,61 @@ def tier_scores(scores: DataFrame, thresholds: dict, as_of: DateLike) -> DataFra
 
 
 def predict_propensity(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,
-                       config: PropensityConfig = PropensityConfig()) -> DataFrame:
+                       model_path: str | None = None) -> DataFrame:
     """Calibrated conversion probability for each lead of the day's scoring matrix, from the saved model."""
     prepare_session(spark)
-    model, _ = fitted_model(spark, tables_dir, as_of, config)
+    model = _saved_model(spark, tables_dir, model_path)
     return score_leads(spark, Tables(spark, tables_dir), model, as_of)
 
 
 def score_and_tier(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,
-                   config: PropensityConfig = PropensityConfig()) -> DataFrame:
+                   model_path: str | None = None) -> DataFrame:
     """Score the day's active leads and tier them with the model's own capture thresholds."""
     prepare_session(spark)
-    model, _ = fitted_model(spark, tables_dir, as_of, config)
+    model = _saved_model(spark, tables_dir, model_path)
     return tier_scores(score_leads(spark, Tables(spark, tables_dir), model, as_of), model.thresholds, as_of)
 
 
-def feature_importance(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,
-                       config: PropensityConfig = PropensityConfig()) -> DataFrame:
+def feature_importance(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """The model's features ranked by normalised gain importance, averaged over the calibration folds."""
     prepare_session(spark)
-    model, _ = fitted_model(spark, tables_dir, as_of, config)
+    model = _saved_model(spark, tables_dir, model_path)
     return model.feature_importance(spark)
 
 
+def _evaluate(model: PropensityModel, labelled: DataFrame) -> DataFrame:
+    label = model.config.label_col
+    scored = model.predict(labelled, ["lead_id", label]).select(
+        F.col("propensity_score").alias("score"), F.col(label).alias("label"))
+    result = metrics.evaluate(scored).select("n_rows", *metrics.METRIC_COLUMNS)
+    return labelled.sparkSession.createDataFrame([result.first()], result.schema)
+
+
+def evaluate_saved_model(spark: SparkSession, labelled: DataFrame, model_path: str) -> DataFrame:
+    """Metrics of a saved model on a labelled feature table with the training matrix's columns. Never trains."""
+    prepare_session(spark)
+    return _evaluate(PropensityModel.load(spark, model_path), labelled)
+
+
 def holdout_evaluation(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,
                        config: PropensityConfig = PropensityConfig()) -> DataFrame:
-    """Fit on the 80% side of the stratified split; AUROC, average precision, base rate and lift on the 20%."""
+    """Fit on the 80% side of the stratified split; AUROC, average precision, base rate and lift on the 20%.
+
+    The tree count is chosen within the 80% too, so the metrics come from rows that no choice has seen.
+    """
     prepare_session(spark)
     matrix, vocab = _training_matrix(spark, tables_dir, as_of)
-    split = materialize(stratified_split(matrix, "converted", config.seed, config.test_share))
-    full, _ = fitted_model(spark, tables_dir, as_of, config)
-    model = propensity.fit(split.where(~F.col("in_test")).drop("in_test"), vocab, config, n_trees=full.n_trees)
-    held = split.where(F.col("in_test")).drop("in_test")
-    scored = model.predict(held, ["lead_id", "converted"]).select(
-        F.col("propensity_score").alias("score"), F.col("converted").alias("label"))
-    result = metrics.evaluate(scored).select("n_rows", *metrics.METRIC_COLUMNS)
-    return spark.createDataFrame([result.first()], result.schema)
+    split = materialize(stratified_split(matrix, config.label_col, config.seed, config.test_share))
+    model = propensity.fit(split.where(~F.col("in_test")).drop("in_test"), vocab, config)
+    return _evaluate(model, split.where(F.col("in_test")).drop("in_test"))
 
 
 def model_save_load_roundtrip(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,
                               config: PropensityConfig = PropensityConfig()) -> DataFrame:
-    """Score with the fitted model, save it, load it in a new session and score again: the two must agree."""
+    """Fit and score, save the model, load it in a new session and score again: the two must agree."""
     prepare_session(spark)
-    model, _ = fitted_model(spark, tables_dir, as_of, config)
+    matrix, vocab = _training_matrix(spark, tables_dir, as_of)
+    model = propensity.fit(matrix, vocab, config)
     before = score_leads(spark, Tables(spark, tables_dir), model, as_of)
     path = fresh_store(spark, "propensity_model_copy")
     model.save(spark, path)
@@ -243,8 +228,7 @@ def export_predictions(scored: DataFrame, path: str, model_version: str | None =
 
 
 def daily_scoring_run(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,
-                      model_path: str | None = None, store_dir: str | None = None,
-                      config: PropensityConfig = PropensityConfig()) -> DataFrame:
+                      model_path: str | None = None, store_dir: str | None = None) -> DataFrame:
     """Score the active leads with the saved model, export the documents, stage them and publish the call list.
 
     Staging tiers the exported scores with the model's own capture cut-offs. The documents carry the
@@ -253,7 +237,7 @@ def daily_scoring_run(spark: SparkSession, tables_dir: str, as_of: DateLike = DE
     prepare_session(spark)
     day = as_date(as_of)
     tables = Tables(spark, tables_dir)
-    model = PropensityModel.load(spark, model_path) if model_path else fitted_model(spark, tables_dir, day, config)[0]
+    model = _saved_model(spark, tables_dir, model_path)
     root = store_dir or fresh_store(spark, "daily_scoring_run")
     scores = score_leads(spark, tables, model, day).withColumn("score_date", F.lit(day))
     version = f"{MODEL_VERSION_PREFIX}-{model.n_trees}t"

@@ -190,6 +190,21 @@ def broker_call_list_summary(spark: SparkSession, tables_dir: str, as_of: DateLi
     return mart.broker_summary(build_call_list(spark, tables_dir, as_of))
 
 
+def broker_capacity_call_list(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_RUN_DATE,
+                              cut_list_table: str | None = None) -> DataFrame:
+    """The day's call list with each broker's daily capacity: who gets called, and the conversions lost by the cut.
+
+    The leads to call are published alone as the day's cut call list, in a table of its own.
+    """
+    prepare_session(spark)
+    day = as_date(as_of)
+    fitted = mart.fit_to_capacity(build_call_list(spark, tables_dir, day), Tables(spark, tables_dir).broker_capacity)
+    store.write_partitions(fitted.where("to_call").select(*mart.MART_COLUMNS),
+                           cut_list_table or fresh_store(spark, "broker_capacity_call_list"),
+                           cluster_cols=CALL_LIST_CLUSTER, dates=[day])
+    return fitted
+
+
 def mart_backfill(spark: SparkSession, tables_dir: str, start: DateLike = _dt.date(2024, 6, 23),
                   end: DateLike = DEFAULT_RUN_DATE, call_list_table: str | None = None,
                   dates_per_job: int = DATES_PER_JOB, run: str | None = None) -> DataFrame:

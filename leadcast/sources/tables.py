@@ -32,6 +32,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "stg_lead_arguments": _schema(("lead_id", S), ("argument_code", S), ("relevance_score", D),
                                   ("argument_date", DT)),
     "propensity_predictions": _schema(("prediction", S)),
+    "broker_capacity": _schema(("broker_id", S), ("calls_per_day", I)),
 }
 
 #: The inputs of the training feature matrix.

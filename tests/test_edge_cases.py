@@ -83,3 +83,18 @@ def test_crm_encodings(spark):
     got = {r["lead_id"]: (r["age_group"], r["income_band"]) for r in features.crm_features(df).collect()}
     assert [got[f"L{i}"][0] for i in range(8)] == [None, 0.0, 1.0, 3.0, 4.0, 4.0, None, None]
     assert [got[f"L{i}"][1] for i in range(8)] == [4.0, 0.0, -1.0, -1.0, -1.0, -1.0, 2.0, 3.0]
+
+
+def test_call_list_fits_the_brokers_capacity(spark):
+    # made-up brokers: one with room for two calls, one on leave, one without a known limit, and no broker at all
+    rows = [("L1", "B1", 0.9, 1), ("L3", "B1", 0.8, 2), ("L2", "B1", 0.8, 2), ("L4", "B1", 0.5, 4), ("L5", "B2", 0.7, 1),
+            ("L6", "B3", 0.6, 1), ("L7", None, 0.4, 1), ("L8", None, 0.3, 2), ("L9", "B4", 0.2, 1)]
+    calls = spark.createDataFrame(
+        rows, "lead_id string, broker_id string, propensity_score double, broker_priority_rank int")
+    capacity = spark.createDataFrame([("B1", 2), ("B2", 0), ("B3", None)], "broker_id string, calls_per_day int")
+    found = {r.lead_id: (r.calls_per_day, r.call_order, r.to_call, round(r.expected_converters_lost, 6))
+             for r in mart.fit_to_capacity(calls, capacity).collect()}
+    assert found == {
+        "L1": (2, 1, True, 1.3), "L2": (2, 2, True, 1.3), "L3": (2, 3, False, 1.3), "L4": (2, 4, False, 1.3),
+        "L5": (0, 1, False, 0.7), "L6": (None, 1, True, 0.0), "L7": (None, 1, True, 0.0), "L8": (None, 2, True, 0.0),
+        "L9": (None, 1, True, 0.0)}

@@ -6,12 +6,14 @@ import math
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from leadcast.model import propensity
 from leadcast.model.propensity import PropensityConfig, PropensityModel
 from leadcast.model.splits import stratified_folds, stratified_split, holdout_quotas
 from leadcast.plans import modeling, training
+from leadcast.session import STORE_ROOT_CONF
 from leadcast.sources.tables import Tables
 
 # A small training budget: the invariants below hold for any settings.
@@ -43,7 +45,7 @@ def test_split_ignores_row_order_and_partitioning(spark):
     assert c != a
 
 
-def holdout_quotas_largest_remainder():
+def test_holdout_quotas_largest_remainder():
     assert holdout_quotas({1: 7, 0: 143}, Fraction(1, 5)) == {1: 1, 0: 29}
     assert sum(holdout_quotas({1: 3, 0: 3}, Fraction(1, 5)).values()) == 2
 
@@ -161,21 +163,39 @@ def rows_of_dicts(df):
     return sorted((r.asDict() for r in df.collect()), key=lambda d: d["lead_id"])
 
 
-def test_registry_reuses_saved_model(spark, sf01, monkeypatch):
-    modeling._FITTED.clear()
-    _, first = modeling.fitted_model(spark, sf01, config=SMALL)
-    modeling._FITTED.clear()
-    real_fit = modeling.propensity.fit
+def test_scoring_takes_the_newest_saved_model_and_never_trains(spark, sf01, scratch, monkeypatch):
+    spark.conf.set(STORE_ROOT_CONF, f"{scratch}/models_only")
+    try:
+        with pytest.raises(FileNotFoundError):
+            modeling.predict_propensity(spark, sf01)
+        _, first = modeling.train_model(spark, sf01, config=SMALL)
+        assert modeling.current_model_path(spark, sf01).endswith(first.split("/")[-1])
+        with pytest.raises(FileNotFoundError):
+            modeling.current_model_path(spark, f"{sf01}/other_tables")
+        newer, second = modeling.train_model(spark, sf01, config=SMALL)
+        assert second != first and modeling.current_model_path(spark, sf01).endswith(second.split("/")[-1])
 
-    def no_fit(*args, **kwargs):
-        raise AssertionError("a saved model should have been loaded")
+        def no_fit(*args, **kwargs):
+            raise AssertionError("scoring must not train")
 
-    monkeypatch.setattr(modeling.propensity, "fit", no_fit)
-    _, second = modeling.fitted_model(spark, sf01, config=SMALL)
-    assert second.split("/")[-1] == first.split("/")[-1]
-    monkeypatch.setattr(modeling.propensity, "fit", real_fit)
-    _, third = modeling.fitted_model(spark, sf01, config=SMALL, refit=True)
-    assert third.split("/")[-1] != first.split("/")[-1]
+        monkeypatch.setattr(modeling.propensity, "fit", no_fit)
+        # any later day is scored with the same model
+        tiers = modeling.score_and_tier(spark, sf01, "2024-06-29")
+        assert tiers.count() == modeling.score_leads(spark, Tables(spark, sf01), newer, "2024-06-29").count() > 0
+    finally:
+        spark.conf.set(STORE_ROOT_CONF, f"{scratch}/store")
+
+
+def test_saved_model_is_evaluated_without_training(spark, scratch, small_model):
+    model, matrix = small_model
+    path = f"{scratch}/evaluated_model"
+    model.save(spark, path)
+    labelled = stratified_split(matrix).where("in_test").drop("in_test")
+    row, again = (modeling.evaluate_saved_model(spark, labelled, path).first() for _ in range(2))
+    assert row == again and row["n_rows"] == labelled.count()
+    assert 0 <= row["auroc"] <= 1 and 0 <= row["aucpr"] <= 1 and row["lift_top10"] <= 1 / row["base_rate"]
+    with pytest.raises(AnalysisException):
+        modeling.evaluate_saved_model(spark, labelled, f"{scratch}/no_model_here")
 
 
 def test_split_is_stable_across_recomputation(spark):

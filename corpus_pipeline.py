@@ -43,11 +43,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     A document without an id stays only if its whole group has none. Rows that share an id but
     not a text are different documents; rows that repeat both are kept once.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc_id"),
-                   F.xxhash64("text").alias("text_hash"))
-    found = simhash.near_duplicate_texts(docs.select(key.alias("key"), "text"), id_col="key")
-    copies = found.where("id != component").select(F.col("id").alias("copy")).distinct()
-    return docs.join(copies, key == copies["copy"], "left_anti").dropDuplicates(["doc_id", "text"])
+    # repeated rows go before the shuffle, and the join then reuses its layout: texts travel once
+    keyed = docs.withColumn("_document", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                                  F.xxhash64("text").alias("text_hash")))
+    found = simhash.near_duplicate_texts(keyed, id_col="_document")
+    copies = found.where("id != component").select(F.col("id").alias("_document")).distinct()
+    return keyed.dropDuplicates(["_document"]).join(copies, "_document", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

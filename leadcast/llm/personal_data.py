@@ -24,6 +24,25 @@ CONTEXT_CHARS = 40
 CONTEXT_GAIN = 0.3
 
 
+#: Countries by the length of their account numbers (IBAN), spaces not counted.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """Exactly as long as the country's numbers are, so that a word after a number is not taken for its end."""
+    def body(length: int) -> str:
+        fours, rest = divmod(length - 4, 4)
+        return rf"[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{fours}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    forms = "|".join(f"(?:{countries.replace(' ', '|')}){body(n)}" for n, countries in IBAN_COUNTRIES.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{forms})(?![A-Za-z0-9])"
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -70,8 +89,7 @@ KINDS = [
          lambda v: F.length(_digits(v)).between(12, 19) & luhn_valid(_digits(v)), 0.6, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda v: F.length(_digits(v)).between(9, 15), 0.6,
          "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "",
-         mod97_valid, 0.6, "iban|account|bank|transfer"),
+    Kind("iban", _iban_pattern(), "", mod97_valid, 0.6, "iban|account|bank|transfer"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", lambda v: F.lit(True), 0.3,
          "social security|ssn|tax id|identity"),
 ]

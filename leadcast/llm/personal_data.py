@@ -105,14 +105,43 @@ def _with_matches(df: DataFrame, kind: Kind, text: str, found: str, gaps: str) -
 
 
 def _scored(kind: Kind, found: Column, gaps: Column) -> Column:
-    """Value and score of each match; the score is 0 if its check fails."""
-    def score(value: Column, i: Column) -> Column:
-        around = F.concat_ws(" ", F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)),
-                             F.left(F.get(gaps, i + 1), F.lit(CONTEXT_CHARS)))
-        gain = F.when(F.lower(around).rlike(kind.context), CONTEXT_GAIN).otherwise(0.0)
-        return F.struct(value.alias("value"), F.when(kind.valid(value), kind.score + gain).otherwise(0.0).alias("score"))
-
-    return F.transform(found, score)
+    """Value and score of each match; the score is 0 if its check fails.
+
+    The text around a match runs on through its neighbours of the same kind. It is joined from
+    the nearest matches and gaps, each cut to the length that can matter, so that a long list
+    takes no longer per match than a short one. Matches with neither letters nor digits between
+    them form a list, and a context word near one of them counts for all.
+    """
+    reach = CONTEXT_CHARS // 2  # a match has two characters or more
+    size = F.size(found)
+
+    def last(c: Column) -> Column:
+        return F.right(c, F.lit(CONTEXT_CHARS))
+
+    def first(c: Column) -> Column:
+        return F.left(c, F.lit(CONTEXT_CHARS))
+
+    ends = F.zip_with(F.slice(gaps, F.lit(1), size), found, lambda gap, v: last(F.concat(last(gap), v)))
+    starts = F.zip_with(found, F.slice(gaps, F.lit(2), size), lambda v, gap: first(F.concat(v, first(gap))))
+
+    def mark(near: Column, value: Column, i: Column) -> Column:
+        """x: check failed, n: no context word, c: context word; a bar goes before the first of a list."""
+        earlier = F.slice(near["ends"], F.greatest(i - reach + 1, F.lit(1)), F.least(i, F.lit(reach)))
+        later = F.slice(near["starts"], i + 2, F.lit(reach))
+        before = last(F.concat(F.array_join(earlier, ""), last(F.get(gaps, i))))
+        after = first(F.concat(first(F.get(gaps, i + 1)), F.array_join(later, "")))
+        context = F.lower(F.concat_ws(" ", before, after)).rlike(kind.context)
+        return F.concat(F.when((i == 0) | F.get(gaps, i).rlike(r"[\p{L}\p{N}]"), "|").otherwise(""),
+                        F.when(~kind.valid(value), "x").when(context, "c").otherwise("n"))
+
+    # as a lambda's argument, the neighbours are computed once per text and not once per match
+    near = F.array(F.struct(ends.alias("ends"), starts.alias("starts")))
+    marks = F.get(F.transform(near, lambda n: F.transform(found, lambda value, i: mark(n, value, i))), F.lit(0))
+    lists = F.transform(F.split(F.array_join(marks, ""), r"\|"), lambda m: F.when(
+        F.contains(m, F.lit("c")), F.translate(m, "n", "c")).otherwise(m))
+    return F.zip_with(found, F.slice(F.split(F.array_join(lists, ""), ""), F.lit(1), size), lambda value, m: F.struct(
+        value.alias("value"), F.when(m == "c", kind.score + CONTEXT_GAIN).when(m == "n", kind.score).otherwise(0.0)
+        .alias("score")))
 
 
 def _spans(order: int, kind: Kind, scored: Column, gaps: Column) -> Column:

@@ -4,12 +4,17 @@ A tokenizer's vocabulary holds the character sequences that people write, so ord
 take few tokens for their length. Keys and tokens are random and fall apart into many short
 ones. A long string with few characters per token is therefore reported, unless its format
 is that of a public identifier: a common digest length in hex, a UUID, or a plain number.
+Words joined to a key, as in addresses and settings, would hide it in the average. So a string
+that passes is taken apart at its separators, and the parts are judged on their own.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -33,6 +38,8 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM_CHARS},}}")
+#: Where a string is taken apart, outermost first: a setting's value may hold a path, and a key may hold dashes.
+_SEPARATORS = [re.compile(r"[^=]+"), re.compile(r"[^/]+"), re.compile(r"[^+_-]+")]
 _DIGEST = re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)")
 _DIGEST_CHARS = {32, 40, 56, 64, 96, 128}  # MD5, SHA-1 and the SHA-2 family in hex
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
@@ -53,19 +60,32 @@ def is_random(value: str, encoding: tiktoken.Encoding) -> bool:
     return not is_known_identifier(value) and len(value) < MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(value))
 
 
+def random_parts(text: str, start: int, end: int, encoding: tiktoken.Encoding, free: Callable[[int, int], bool],
+                 level: int = 0) -> Iterator[tuple[int, int]]:
+    """The largest random strings within a span that are ``free``: the span itself, or else parts between separators."""
+    value = text[start:end]
+    if free(start, end) and is_random(value, encoding):
+        yield start, end
+    elif level < len(_SEPARATORS) and not is_known_identifier(value):
+        for part in _SEPARATORS[level].finditer(text, start, end):
+            if part.end() - part.start() >= MIN_RANDOM_CHARS:
+                yield from random_parts(text, *part.span(), encoding, free, level + 1)
+
+
 def secret_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all secrets in a text, in order; kinds index :data:`KINDS`."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = sorted(found)
-    reach, at = 0, 0
+    known = sorted((start, end) for start, _, end in found)
+    starts, reach = [start for start, _ in known], list(accumulate((end for _, end in known), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or reach[before - 1] <= start
+
     for m in _CANDIDATE.finditer(text):
-        while at < len(known) and known[at][0] < m.end():
-            reach = max(reach, known[at][2])
-            at += 1
-        if reach <= m.start() and is_random(m.group(), encoding):
-            found.append((m.start(), 3, m.end()))
+        found += [(start, 3, end) for start, end in random_parts(text, *m.span(), encoding, free)]
     return sorted(found)
 
 

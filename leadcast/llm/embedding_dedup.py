@@ -5,6 +5,10 @@ so in key order they tend to stand close together, and each vector is compared w
 window of neighbours. A pass misses pairs that an early bit separates; other passes use other
 hyperplanes. Verified pairs of all passes are united into groups.
 
+The more vectors there are, the more bits two of them must share to stand in one window. So the
+number of passes grows with the number of vectors, and the share of pairs found stays the same.
+Equal vectors take one place in the order, so that many copies do not part their neighbours.
+
 Windows connect a large group without comparing all its members. Its links are then counted
 exactly: vectors within half the allowed angle of one member all link with each other, so only
 the few that lie further out are compared one by one.
@@ -25,14 +29,28 @@ from leadcast.llm.components import connected_components, spanning_links
 from leadcast.session import materialize
 
 THRESHOLD = 0.9
-PASSES = 12
-#: Neighbours in key order that each vector is compared with, per pass.
-WINDOW = 64
+#: Share of pairs right at the threshold that some pass brings together, among vectors that are spread out evenly.
+RECALL = 0.99
+#: Passes at least, however few vectors there are.
+MIN_PASSES = 12
+#: Neighbours in key order that each vector is compared with, per pass. At most BLOCK.
+WINDOW = 512
 #: Vectors that one task compares at once.
 BLOCK = 2048
 SEED = 7
 
 
+def passes_needed(vectors: int, threshold: float, window: int) -> int:
+    """Passes that find :data:`RECALL` of the pairs at the threshold.
+
+    A window spans the vectors that share their first log2(vectors / window) bits, and a
+    hyperplane separates two vectors with a probability of their angle over pi.
+    """
+    bits = max(0.0, np.log2(max(vectors, 1) / window))
+    together = (1 - np.arccos(threshold) / np.pi) ** bits
+    return MIN_PASSES if together >= RECALL else max(MIN_PASSES, int(np.ceil(np.log(1 - RECALL) / np.log1p(-together))))
+
+
 @lru_cache(maxsize=8)
 def _hyperplanes(dimensions: int, passes: int) -> np.ndarray:
     return np.random.default_rng([SEED, dimensions]).standard_normal((dimensions, passes * 64))
@@ -151,11 +169,12 @@ def group_link_counts(units: DataFrame, groups: DataFrame, threshold: float) ->
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           threshold: float = THRESHOLD, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
+                           threshold: float = THRESHOLD, passes: int | None = None, window: int = WINDOW) -> DataFrame:
     """(id, n_links, component) per distinct id: linked vectors, and the smallest id reachable by links.
 
     No pair below ``threshold`` links. A pair above it is missed only if it shares no window in
-    any pass and no chain of links connects it; more passes or wider windows make that rarer.
+    any pass and no chain of links connects it. Unless ``passes`` is given, it follows from the
+    number of distinct vectors, see :func:`passes_needed`.
     Vectors that are null, zero, or hold null or non-finite components link with nothing, and
     vectors of different lengths never link. Of rows that repeat an id, the one with the
     smallest vector counts. A null id gets a row without links. Other columns are ignored.
@@ -164,8 +183,15 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     units = materialize(rows.groupBy("id").agg(F.min("vector").alias("vector")).select(
         "id", unit_vector(F.col("vector")).alias("unit")))
     usable = units.where("id is not null and unit is not null")
-    groups = connected_components(window_links(usable, threshold, passes, window))
-    groups = materialize(groups)
+    # 128 bits of hash stand for the vector, so that copies are matched without sending vectors again
+    value = [F.xxhash64("unit").alias("hash"), F.xxhash64(F.lit(SEED), "unit").alias("hash2")]
+    distinct = materialize(usable.groupBy(*value).agg(F.min(F.struct("id", "unit")).alias("first"), F.count("*").alias(
+        "copies")).select("hash", "hash2", "copies", "first.*"))
+    passes = passes or passes_needed(distinct.count(), threshold, window)
+    linked = connected_components(window_links(distinct.select("id", "unit"), threshold, passes, window))
+    grouped = (distinct.join(linked, "id", "left").where("component is not null or copies > 1")
+               .select("hash", "hash2", F.coalesce("component", "id").alias("component")))
+    groups = materialize(usable.select("id", *value).join(grouped, ["hash", "hash2"]).select("id", "component"))
     counts = group_link_counts(usable, groups, threshold)
     return (units.select("id").join(groups, "id", "left").join(counts, "id", "left")
             .select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

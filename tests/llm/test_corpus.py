@@ -113,6 +113,39 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].component == i for i in range(len(x), len(vectors) - 1))
 
 
+def test_copies_do_not_part_close_vectors(spark):
+    rng = np.random.default_rng(3)
+    planes = embedding_dedup._hyperplanes(8, 1)
+
+    def key(v):
+        return np.packbits(v / np.linalg.norm(v) @ planes > 0).view(">i8").astype(np.int64)[0]
+
+    while True:  # a vector that stands between two close ones, though far from both
+        a, c = rng.standard_normal((2, 8))
+        b = a + 0.1 * rng.standard_normal(8)
+        if min(key(a), key(b)) < key(c) < max(key(a), key(b)) and abs(a @ c) < 0.5 * np.linalg.norm(a) * np.linalg.norm(c):
+            break
+    rows = [(i, v.tolist()) for i, v in enumerate([a, b] + [c] * 20)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = {r.id: (r.n_links, r.component) for r in embedding_dedup.near_duplicate_vectors(df, passes=1, window=4).collect()}
+    assert got == {0: (1, 0), 1: (1, 0)} | {i: (19, 2) for i in range(2, 22)}
+
+
+@pytest.mark.parametrize("n", [5_000, 100_000])
+def test_recall_stays_as_vectors_grow(n):
+    rng, window = np.random.default_rng(5), 64
+    x = rng.standard_normal((n, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    a, side = x[:1000], x[1000:2000] - (x[:1000] * x[1000:2000]).sum(axis=1, keepdims=True) * x[:1000]
+    x[1000:2000] = 0.9 * a + np.sqrt(1 - 0.81) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    passes = embedding_dedup.passes_needed(n, 0.9, window)
+    planes, found = embedding_dedup._hyperplanes(32, passes), np.zeros(1000, bool)
+    for k in range(passes):
+        place = np.argsort(np.argsort(np.packbits(x @ planes[:, 64 * k:64 * k + 64] > 0, axis=1).view(">i8")[:, 0]))
+        found |= np.abs(place[:1000] - place[1000:2000]) <= window
+    assert found.mean() > 0.98
+
+
 def test_vectors_of_an_empty_table(spark):
     assert embedding_dedup.near_duplicate_vectors(
         spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0

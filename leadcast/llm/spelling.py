@@ -79,12 +79,13 @@ def _cut_cells(words: DataFrame, cell_words: int) -> tuple[DataFrame, list[DataF
     """Words with their cell of the tree, and the splits (cell, letter, at) of each level.
 
     The tree begins with one cell per length. The lower half of a split has at most ``at`` times the letter.
+    Large cells and splits are broadcast: there is at most one per ``cell_words`` words.
     """
     cells, levels = words.withColumn("cell", F.length("word").cast("string")), []
     while True:
         cells = materialize(cells)
         large = cells.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > cell_words)
-        letters = cells.join(large, "cell").select("cell", "size", "word", F.posexplode(F.split("word", "")).alias(
+        letters = cells.join(F.broadcast(large), "cell").select("cell", "size", "word", F.posexplode(F.split("word", "")).alias(
             "at", "letter")).where("letter != ''")
         before = F.substring(F.col("word"), F.lit(1), F.col("at"))
         nth = F.length(before) - F.length(F.replace(before, F.col("letter")))
@@ -96,7 +97,7 @@ def _cut_cells(words: DataFrame, cell_words: int) -> tuple[DataFrame, list[DataF
             return cells, levels
         levels.append(splits)
         half = F.when(F.col("at").isNull(), "").when(_count_of("letter") > F.col("at"), "1").otherwise("0")
-        cells = cells.join(splits, "cell", "left").select("word", "n", F.concat("cell", half).alias("cell"))
+        cells = cells.join(F.broadcast(splits), "cell", "left").select("word", "n", F.concat("cell", half).alias("cell"))
 
 
 def _questions(words: DataFrame, levels: list[DataFrame]) -> DataFrame:
@@ -118,7 +119,7 @@ def _questions(words: DataFrame, levels: list[DataFrame]) -> DataFrame:
                          reach(F.concat(cell, F.lit("1")), more - F.greatest(gain, F.lit(0)), fewer))
         halves = F.filter(halves, lambda h: (h["more"] >= 0) & (h["fewer"] >= 0))
         to = F.when(F.col("at").isNull(), F.array(reach(cell, more, fewer))).otherwise(halves)
-        asked = asked.join(splits, "cell", "left").select("word", "n", "longer", F.explode(to).alias("to")).select(
+        asked = asked.join(F.broadcast(splits), "cell", "left").select("word", "n", "longer", F.explode(to).alias("to")).select(
             "word", "n", "longer", "to.*")
     return asked.select("cell", "word", "n", "longer")
 

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadcast.functions.columns import DateLike, as_date, tier
+from leadcast.model.isotonic import isotonic_map
 from leadcast.operators import metrics, staging
-from leadcast.session import prepare_session
+from leadcast.session import materialize, prepare_session
 from leadcast.sources.tables import Tables
 
 DEFAULT_SCORE_DATE = _dt.date(2024, 6, 30)
@@ -83,29 +83,13 @@ def tier_conversion_summary(spark: SparkSession, tables_dir: str, as_of: DateLik
     return metrics.tier_summary(scored_set(spark, tables_dir, as_of, version))
 
 
-def isotonic_map(scored: DataFrame) -> DataFrame:
-    """The non-decreasing least-squares map from score to conversion rate, one row per distinct score.
-
-    Rows are first reduced to (score, rows, converters); MLlib's isotonic regression then
-    pools adjacent violators with the row counts as weights, so a pooled block's value is
-    its conversion rate.
-    """
-    counts = scored.groupBy("score").agg(F.count(F.lit(1)).alias("n_leads"),
-                                         F.sum(F.col("label").cast("bigint")).alias("n_converters"))
-    points = counts.select("score", "n_leads", "n_converters",
-                           (F.col("n_converters") / F.col("n_leads")).alias("_rate"),
-                           F.col("n_leads").cast("double").alias("_w"))
-    model = IsotonicRegression(featuresCol="score", labelCol="_rate", weightCol="_w", isotonic=True,
-                               predictionCol="calibrated_score").fit(points)
-    return model.transform(points).select(F.col("score").alias("propensity_score"), "n_leads", "n_converters",
-                                          "calibrated_score")
-
-
 def isotonic_calibration_map(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_SCORE_DATE,
                              version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
-    """Isotonic calibration of stored scores against outcomes."""
+    """Isotonic calibration of stored scores against outcomes: one row per distinct score."""
     prepare_session(spark)
-    return isotonic_map(scored_set(spark, tables_dir, as_of, version))
+    counts = materialize(metrics.score_counts(scored_set(spark, tables_dir, as_of, version), []))
+    return isotonic_map(counts).select(F.col("score").alias("propensity_score"), F.col("n").alias("n_leads"),
+                                       F.col("p").alias("n_converters"), "calibrated_score")
 
 
 def approx_capture_thresholds(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_SCORE_DATE,

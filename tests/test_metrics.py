@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from leadcast.model import isotonic
 from leadcast.operators import metrics
 from leadcast.plans import evaluation as ev
 
@@ -96,12 +97,15 @@ def _pava(x, y):
     return {v: s / w for s, w, vs in out for v in vs}
 
 
-def test_isotonic_map_matches_pava(spark):
+@pytest.mark.parametrize("range_blocks", [isotonic.RANGE_BLOCKS, 16])
+def test_isotonic_map_matches_pava(spark, range_blocks):
+    """Also with ranges so small that blocks grow across many of them."""
     rng = np.random.default_rng(7)
-    scores = np.round(rng.random(400), 2)
-    labels = (rng.random(400) < scores).astype(int)
-    got = {r["propensity_score"]: r["calibrated_score"]
-           for r in ev.isotonic_map(_scored(spark, scores, labels)).collect()}
+    scores = np.round(rng.random(600), 2)
+    labels = (rng.random(600) < scores).astype(int)
+    labels[(scores > 0.3) & (scores < 0.8)] = (scores < 0.5)[(scores > 0.3) & (scores < 0.8)]  # one long fall
+    counts = metrics.score_counts(_scored(spark, scores, labels), [])
+    got = {r["score"]: r["calibrated_score"] for r in isotonic.isotonic_map(counts, range_blocks).collect()}
     want = _pava(scores, labels)
     assert set(got) == set(want)
     for k in want:
@@ -110,6 +114,11 @@ def test_isotonic_map_matches_pava(spark):
     assert all(a <= b + 1e-12 for a, b in zip(values, values[1:]))
 
 
+def test_rising_rates_stay_apart(spark):
+    counts = spark.range(1, 5001).selectExpr("id / 5000D AS score", "id AS p", "5000L AS n")
+    assert isotonic.isotonic_map(counts, 300).where("calibrated_score = score").count() == 5000
+
+
 def test_approx_thresholds_within_bounds(spark, sf01):
     scored = ev.scored_set(spark, sf01)
     approx = metrics.approx_capture_thresholds(scored)

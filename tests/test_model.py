@@ -17,7 +17,7 @@ from leadcast.session import STORE_ROOT_CONF
 from leadcast.sources.tables import Tables
 
 # A small training budget: the invariants below hold for any settings.
-SMALL = PropensityConfig(max_trees=12, max_depth=3, early_stopping_rounds=4, first_chunk=6, n_folds=3)
+SMALL = PropensityConfig(max_trees=12, max_depth=3, early_stopping_rounds=4, n_folds=3)
 
 
 def _labels(spark, n_pos, n_neg):

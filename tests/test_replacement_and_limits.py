@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-from leadcast.model.propensity import best_round
+from leadcast.model.boosting import best_round
 from leadcast.model.splits import stratified_folds, stratified_split
 from leadcast.operators import features, metrics, staging
 from leadcast.plans import warehouse

@@ -17,6 +17,8 @@ to the score dates whose 90-day scope holds it.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -194,6 +196,31 @@ def feat_behavioral(raw_events: DataFrame, dim_leads: DataFrame, start: DateLike
     return _with_spine(daily_window_aggregates(raw_events, start, end), dim_leads, start, end)
 
 
+def freshness(raw_events: DataFrame, dim_leads: DataFrame, scope_days: int = SCOPE_DAYS) -> DataFrame:
+    """Per event date: rows, rows that arrived after the day, active leads, and those whose features late rows changed.
+
+    The features of a day count every row of its scope. So those of a lead have changed exactly if
+    some row in their scope arrived after that day, and no features need to be computed.
+    """
+    # a row is missing from the features of every day up to the one before its arrival
+    missing_until = F.date_sub(F.to_date(F.col("ingested_at") - F.expr("interval 1 microsecond")), 1)
+    rows = raw_events.select("lead_id", "event_date", missing_until.alias("missing_until"))
+    late = F.col("missing_until") >= F.col("event_date")
+    by_day = rows.groupBy("event_date").agg(F.count("*").alias("n_rows"), count_where(late).alias("n_late"))
+    days = dim_leads.agg(F.min("partition_date"), F.max("partition_date")).first()
+    if days[0] is None:
+        return by_day.withColumns({"n_active_leads": F.lit(0).cast("long"), "n_leads_changed": F.lit(0).cast("long")})
+    lo, hi = (d + _dt.timedelta(days=1) for d in days)
+    first = F.greatest("event_date", F.lit(lo))
+    last = F.least("missing_until", F.date_add("event_date", scope_days), F.lit(hi))
+    reached = rows.where(late & (first <= last)).select("lead_id", F.explode(F.sequence(first, last)).alias("score_date")).distinct()
+    active = active_leads_by_date(dim_leads, lo, hi)
+    leads = (active.join(reached.withColumn("changed", F.lit(True)), ["score_date", "lead_id"], "left")
+             .groupBy(F.col("score_date").alias("event_date"))
+             .agg(F.count("*").alias("n_active_leads"), F.count("changed").alias("n_leads_changed")))
+    return by_day.join(leads, "event_date", "left").fillna(0, ["n_active_leads", "n_leads_changed"])
+
+
 def training_behavior(raw_events: DataFrame, as_of: DateLike, past_only: bool = False) -> DataFrame:
     """Training-time behaviour features per lead over all of its events.
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +24,7 @@ from leadcast.plans import training
 from leadcast.plans.warehouse import CALL_LIST_CLUSTER, RETENTION_DAYS, read_call_list
 from leadcast.session import fresh_store, materialize, prepare_session, store_root
 from leadcast.sources import store
+from leadcast.sources.cutoffs import publish_cutoffs
 from leadcast.sources.tables import Tables
 
 DEFAULT_REFERENCE_DATE = _dt.date(2024, 6, 30)
@@ -210,6 +212,58 @@ def model_save_load_roundtrip(spark: SparkSession, tables_dir: str, as_of: DateL
     return before_rows.join(after_rows, "lead_id", "inner").select("lead_id", "score_before", "score_after")
 
 
+# ---------------------------------------------------------------- retraining and other targets
+
+#: Retraining weighs converters up by about the ratio of other leads to them.
+RETRAINING_CONFIG = PropensityConfig(scale_pos_weight=24.0)
+
+
+def model_retraining_run(spark: SparkSession, tables_dir: str, model_path: str,
+                         as_of: DateLike = DEFAULT_REFERENCE_DATE, config: PropensityConfig = RETRAINING_CONFIG,
+                         cutoffs_table: str | None = None) -> DataFrame:
+    """Train a new model beside the current one, and score the day's active leads with both.
+
+    The new model's capture cut-offs become the current version in ``cutoffs_table``, which staging
+    reads. Fails before training if ``model_path`` holds no model; the model there stays as it is.
+    """
+    prepare_session(spark)
+    if not store.path_exists(spark, f"{model_path}/metadata"):
+        raise FileNotFoundError(f"no saved model in {model_path}")
+    current = PropensityModel.load(spark, model_path)
+    new = propensity.fit(*_training_matrix(spark, tables_dir, as_of), config)
+    path = f"{model_path.rstrip('/').rpartition('/')[0]}/{uuid.uuid4().hex[:12]}"
+    _save_complete(spark, new, path)
+    publish_cutoffs(spark, cutoffs_table or fresh_store(spark, "tier_cutoffs"), new.thresholds["t50"], new.thresholds["t90"], path)
+    tables, scores = Tables(spark, tables_dir), []
+    for name, model in (("current", current), ("new", new)):
+        score = F.col("propensity_score")
+        scores.append(score_leads(spark, tables, model, as_of).select(
+            "lead_id", score.alias(f"{name}_score"),
+            tier(score, model.thresholds["t50"], model.thresholds["t90"]).alias(f"{name}_tier")))
+    return scores[0].join(scores[1], "lead_id")
+
+
+def cross_sell_propensity(spark: SparkSession, tables_dir: str, product: str = "AUTO",
+                          as_of: DateLike = DEFAULT_REFERENCE_DATE, label: Column | None = None,
+                          dropped: tuple[str, ...] | None = None, model_path: str | None = None,
+                          config: PropensityConfig = PropensityConfig()) -> DataFrame:
+    """How much each active lead without a product resembles its holders.
+
+    The label is whether a lead holds the product, unless ``label`` (0 or 1, from the training
+    matrix) says otherwise. ``dropped`` names columns that are no features, or ``column.key`` for one
+    key of a map; by default those that reveal the product. The model is saved with both.
+    """
+    prepare_session(spark)
+    holds = F.coalesce(F.try_element_at("has_product", F.lit(product)) == 1.0, F.lit(False))
+    matrix, vocabulary = _training_matrix(spark, tables_dir, as_of)
+    columns = ("n_active_products", f"has_product.{product}") if dropped is None else dropped
+    model = propensity.fit(matrix.withColumn("cross_sell_label", holds.cast("int") if label is None else label), vocabulary,
+                           replace(config, label_col="cross_sell_label", dropped=tuple(columns)))
+    _save_complete(spark, model, model_path or fresh_store(spark, "cross_sell_models"))
+    leads = training.build_scoring_matrix(spark, Tables(spark, tables_dir), vocabulary, as_of)
+    return model.predict(leads.where(~holds)).select("lead_id", F.lit(product).alias("product_code"), "propensity_score")
+
+
 # ---------------------------------------------------------------- daily scoring run
 
 def export_predictions(scored: DataFrame, path: str, model_version: str | None = None) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadcast.functions.columns import DateLike
 from leadcast.operators import behavior, features, leads
 from leadcast.session import fresh_store, prepare_session
+from leadcast.sources.store import path_exists
 from leadcast.sources.tables import Tables
 
 #: Reference date of the training features when none is given.
@@ -100,15 +101,13 @@ def load_vocabulary(spark: SparkSession, path: str) -> features.Vocabulary:
     return features.Vocabulary.from_frame(spark.read.parquet(path))
 
 
-def scoring_feature_matrix(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,
-                           vocabulary_path: str | None = None) -> DataFrame:
-    """The day's scoring matrix for active leads, with the vocabulary loaded from where it was saved.
+def scoring_feature_matrix(spark: SparkSession, tables_dir: str, vocabulary_path: str,
+                           as_of: DateLike = DEFAULT_REFERENCE_DATE) -> DataFrame:
+    """The day's scoring matrix for active leads, with the vocabulary that the training run saved.
 
-    Without a saved vocabulary the one of the training tables is derived and saved first.
+    Fails where no vocabulary is saved: one derived from the day's data would shift the features.
     """
     prepare_session(spark)
-    t = Tables(spark, tables_dir)
-    if vocabulary_path is None:
-        vocabulary_path = fresh_store(spark, "category_vocabulary")
-        save_vocabulary(spark, features.derive_vocabulary(t.lead_products, t.crm_profiles), vocabulary_path)
-    return build_scoring_matrix(spark, t, load_vocabulary(spark, vocabulary_path), as_of)
+    if not path_exists(spark, vocabulary_path):
+        raise FileNotFoundError(f"no saved vocabulary in {vocabulary_path}: build the training matrix first")
+    return build_scoring_matrix(spark, Tables(spark, tables_dir), load_vocabulary(spark, vocabulary_path), as_of)

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadcast.functions.columns import DateLike, as_date
-from leadcast.operators import behavior, leads, mart, staging
+from leadcast.operators import behavior, customers, followup, leads, mart, staging
 from leadcast.session import fresh_store, prepare_session
 from leadcast.sources import store
+from leadcast.sources.cutoffs import read_cutoffs
 from leadcast.sources.outputs import FEAT_BEHAVIORAL_SCHEMA, MART_SCHEMA, QUARANTINE_SCHEMA
 from leadcast.sources.tables import Tables
 
@@ -66,10 +67,18 @@ def active_leads(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT
 
 
 def stg_propensity_scores(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_RUN_DATE,
-                          view_name: str = "stg_propensity_scores") -> DataFrame:
-    """Parse, validate, clamp and tier the day's prediction documents; publish them as a view."""
+                          view_name: str = "stg_propensity_scores", cutoffs_table: str | None = None,
+                          cutoffs_version: int | None = None) -> DataFrame:
+    """Parse, validate, clamp and tier the day's prediction documents; publish them as a view.
+
+    The tiers follow the fixed cut-offs, or those that a training run has stored in ``cutoffs_table``.
+    """
     prepare_session(spark)
-    staged = staging.stage_scores(Tables(spark, tables_dir).propensity_predictions, as_of)
+    hot, warm = staging.HOT_CUTOFF, staging.WARM_CUTOFF
+    if cutoffs_table is not None:
+        stored = read_cutoffs(spark, cutoffs_table, cutoffs_version)
+        hot, warm = stored.hot, stored.warm
+    staged = staging.stage_scores(Tables(spark, tables_dir).propensity_predictions, as_of, hot=hot, warm=warm)
     staged.createOrReplaceTempView(view_name)
     return staged
 
@@ -176,7 +185,7 @@ def read_call_list(spark: SparkSession, call_list_table: str, score_date: DateLi
     return rows.orderBy(F.col("propensity_score").desc(), F.col("lead_id"))
 
 
-def mart_lead_scoring(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_RUN_DATE,
+def mart_lead_scoring(spark: SparkSession, tables_dir: str, as_of: DateLike | None,
                       call_list_table: str | None = None, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """Daily call list: best HOT or WARM lead per tax id with CRM context, arguments and behaviour."""
     prepare_session(spark)
@@ -220,7 +229,7 @@ def mart_backfill(spark: SparkSession, tables_dir: str, start: DateLike = _dt.da
     return store.read_range(spark, path, MART_SCHEMA, start, end)
 
 
-def daily_call_list_refresh(spark: SparkSession, tables_dir: str, as_of: DateLike | None = DEFAULT_RUN_DATE,
+def daily_call_list_refresh(spark: SparkSession, tables_dir: str, as_of: DateLike | None,
                             feature_table: str | None = None, call_list_table: str | None = None,
                             staged_view: str = "stg_propensity_scores",
                             retention_days: int = RETENTION_DAYS) -> DataFrame:
@@ -235,3 +244,44 @@ def daily_call_list_refresh(spark: SparkSession, tables_dir: str, as_of: DateLik
     stg_propensity_scores(spark, tables_dir, day, staged_view)
     return publish_call_list(spark, tables_dir, day, calls, retention_days, behaviour=behaviour,
                              staged=spark.table(staged_view))
+
+
+# ---------------------------------------------------------------- follow-up
+
+def call_list_outcomes(spark: SparkSession, tables_dir: str, start: DateLike = _dt.date(2024, 6, 23),
+                       end: DateLike = DEFAULT_RUN_DATE, call_list_table: str | None = None) -> DataFrame:
+    """Whether each lead of the call lists was called that day, answered, and later converted.
+
+    The lists are those stored in ``call_list_table``, or else built anew for the dates.
+    """
+    prepare_session(spark)
+    t = Tables(spark, tables_dir)
+    calls = (build_call_list(spark, tables_dir, start, end) if call_list_table is None
+             else store.read_range(spark, call_list_table, MART_SCHEMA, start, end))
+    return followup.call_outcomes(calls, t.raw_events, t.dim_leads, start, end)
+
+
+def crm_sync_delta(spark: SparkSession, call_list_table: str, as_of: DateLike = DEFAULT_RUN_DATE) -> DataFrame:
+    """What the CRM must add, change or remove to hold the stored list of ``as_of`` instead of the one before."""
+    prepare_session(spark)
+    day = as_date(as_of)
+    earlier = [d for d in store.stored_dates(spark, call_list_table) if d < day]
+    today = store.read_partition(spark, call_list_table, MART_SCHEMA, day)
+    before = (store.read_partition(spark, call_list_table, MART_SCHEMA, earlier[-1]) if earlier
+              else spark.createDataFrame([], MART_SCHEMA))
+    return followup.call_list_changes(today, before, day)
+
+
+def feature_freshness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of the event log: the share of rows that arrived late, and the leads whose features they changed."""
+    prepare_session(spark)
+    t = Tables(spark, tables_dir)
+    return behavior.freshness(t.raw_events, t.dim_leads).select(
+        F.lit("raw_events").alias("table_name"), "event_date", "n_rows", "n_late",
+        (F.col("n_late") / F.col("n_rows")).alias("late_share"), "n_active_leads", "n_leads_changed")
+
+
+def customer_identity_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which customer records are the same person or company, however the tax id was typed."""
+    prepare_session(spark)
+    return customers.identity_map(Tables(spark, tables_dir).dim_customers)

@@ -30,6 +30,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def _mark_table(spark: SparkSession, path: str) -> None:
     jpath, fs = _fs(spark, path)
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, TABLE_MARKER)

@@ -10,19 +10,24 @@ import duckdb
 
 TABLES = ["leads", "raw_events", "lead_products", "crm_profiles", "dim_leads", "dim_customers",
           "stg_lead_arguments", "propensity_predictions"]
+#: Statements over published call lists.
+FROM_CALL_LISTS = ["call_list_outcomes", "crm_sync_delta"]
 SQL_DIR = Path(__file__).resolve().parents[1] / "leadcast" / "plans" / "sql"
 
 
-def duck(tables_dir: str, sql: str):
+def duck(tables_dir: str, sql: str, call_lists: str | None = None):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    if call_lists:
+        con.execute(f"CREATE TABLE call_lists AS {call_lists}")
     return con.execute(sql).fetchall()
 
 
 def oracle(tables_dir: str, name: str):
-    return duck(tables_dir, (SQL_DIR / f"{name}.sql").read_text())
+    calls = (SQL_DIR / "mart_backfill.sql").read_text() if name in FROM_CALL_LISTS else None
+    return duck(tables_dir, (SQL_DIR / f"{name}.sql").read_text(), calls)
 
 
 def _norm(v):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from fractions import Fraction
 
 import pytest
@@ -14,6 +15,7 @@ from leadcast.model.propensity import PropensityConfig, PropensityModel
 from leadcast.model.splits import stratified_folds, stratified_split, holdout_quotas
 from leadcast.plans import modeling, training
 from leadcast.session import STORE_ROOT_CONF
+from leadcast.sources import cutoffs
 from leadcast.sources.tables import Tables
 
 # A small training budget: the invariants below hold for any settings.
@@ -208,3 +210,39 @@ def test_split_is_stable_across_recomputation(spark):
         split.where("in_test").join(df, "lead_id").count(),
     }
     assert counts == {1000}
+
+
+def test_retraining_keeps_the_current_model_and_hands_over_cutoffs(spark, sf01, scratch, small_model):
+    model, matrix = small_model
+    path, cuts = f"{scratch}/versions/current", f"{scratch}/retrained_cutoffs"
+    with pytest.raises(FileNotFoundError):
+        modeling.model_retraining_run(spark, sf01, path)
+    model.save(spark, path)
+    rows = modeling.model_retraining_run(spark, sf01, path, config=replace(SMALL, scale_pos_weight=24.0), cutoffs_table=cuts).collect()
+    current = {r["lead_id"]: r["propensity_score"] for r in modeling.predict_propensity(spark, sf01, model_path=path).collect()}
+    assert {r["lead_id"]: r["current_score"] for r in rows} == current
+    stored = cutoffs.read_cutoffs(spark, cuts)
+    assert stored.model_path != path and PropensityModel.load(spark, path).thresholds == model.thresholds
+    new = PropensityModel.load(spark, stored.model_path)
+    assert (stored.hot, stored.warm) == (new.thresholds["t50"], new.thresholds["t90"])
+    assert new.config.scale_pos_weight == 24.0
+    for r in rows:
+        assert r["new_tier"] == ("HOT" if r["new_score"] >= stored.hot else "WARM" if r["new_score"] >= stored.warm else "COLD")
+
+
+def test_cross_sell_ignores_dropped_columns(spark, sf01, scratch):
+    path = f"{scratch}/cross_sell_model"
+    got = {r["lead_id"]: r for r in modeling.cross_sell_propensity(spark, sf01, "AUTO", model_path=path, config=SMALL).collect()}
+    model = PropensityModel.load(spark, path)
+    assert (model.config.label_col, model.config.dropped) == ("cross_sell_label", ("n_active_products", "has_product.AUTO"))
+    assert not {"n_active_products", "converted", "cross_sell_label"} & {source for _, source, _ in model.layout.entries}
+    assert ("has_product", "AUTO") not in {(source, key) for _, source, key in model.layout.entries}
+    leads = training.build_scoring_matrix(spark, Tables(spark, sf01), model.vocabulary)
+    others = leads.where("coalesce(try_element_at(has_product, 'AUTO'), 0) != 1")
+    changed = others.withColumns({"n_active_products": F.lit(50.0), "has_product": F.map_concat(
+        F.map_filter("has_product", lambda k, v: k != "AUTO"), F.create_map(F.lit("AUTO"), F.lit(1.0)))})
+    again = {r["lead_id"]: r["propensity_score"] for r in model.predict(changed).collect()}
+    assert again == {k: r["propensity_score"] for k, r in got.items()}
+    assert all(r["product_code"] == "AUTO" and 0 <= r["propensity_score"] <= 1 for r in got.values())
+    with pytest.raises(ValueError, match="needs both classes"):
+        modeling.cross_sell_propensity(spark, sf01, "NO_SUCH_PRODUCT", config=SMALL)

@@ -11,15 +11,18 @@ Two definitions are offered on one aggregate builder:
 Both aggregate in two stages: first per (lead, channel), then per lead.  Each stage
 is a hash aggregate with a map-side partial step, so a lead that holds a large share
 of all events never lands whole in one task, and channel diversity needs no
-collected set.  Many score dates can be built in one pass: each event is expanded
-to the score dates whose 90-day scope holds it.
+collected set.
+
+Many score dates are built in one pass. Events are first counted per lead, channel and day.
+Each such count enters a window on its day and leaves it some days later, so running totals of
+these few marks give every score date, however long the range is.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadcast.functions.columns import DateLike, as_date, count_where
@@ -89,19 +92,13 @@ def _two_stage(events: DataFrame, keys: list[str], counts: dict[str, Column], wi
     )
 
 
-def expand_to_score_dates(events: DataFrame, start: DateLike, end: DateLike,
-                          scope_days: int = SCOPE_DAYS) -> DataFrame:
-    """Each event once per score date d in [start, end] with d - scope_days <= event_date <= d."""
+def in_scope(events: DataFrame, start: DateLike, end: DateLike, scope_days: int = SCOPE_DAYS) -> DataFrame:
+    """Events that some score date from ``start`` to ``end`` looks back on."""
     lo, hi = as_date(start, "start"), as_date(end, "end")
     if lo > hi:
         raise ValueError("start must not be after end")
-    ev = events.where((F.col("event_date") <= F.lit(hi))
-                      & (F.col("event_date") >= F.date_sub(F.lit(lo), scope_days)))
-    if lo == hi:
-        return ev.withColumn("score_date", F.lit(lo))
-    first = F.greatest(F.col("event_date"), F.lit(lo))
-    last = F.least(F.date_add("event_date", scope_days), F.lit(hi))
-    return ev.withColumn("score_date", F.explode(F.sequence(first, last)))
+    return events.select("lead_id", "event_date", "event_type", "channel").where(
+        F.col("event_date").between(F.date_sub(F.lit(lo), scope_days), F.lit(hi)))
 
 
 def _daily_spec(d: Column) -> tuple[dict[str, Column], dict[str, Column | None], dict[str, Column]]:
@@ -128,21 +125,60 @@ def _finish_daily(agg: DataFrame) -> DataFrame:
             .drop("_last_engagement"))
 
 
-def daily_window_aggregates(events: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    """Per (score_date, lead_id): the daily table's window counts, diversity, rate and last engagement."""
+def daily_window_aggregates(events: DataFrame, as_of: DateLike) -> DataFrame:
+    """Per lead: the daily table's window counts, diversity, rate and last engagement on one score date."""
+    day = F.lit(as_date(as_of))
+    agg = _two_stage(in_scope(events, as_of, as_of), ["lead_id"], *_daily_spec(day))
+    return _finish_daily(agg.withColumn("score_date", day))
+
+
+def window_aggregates_by_date(events: DataFrame, spine: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    """The same for each (score_date, lead_id) in ``spine``, all score dates at once.
+
+    A lead has at most one count per channel and day, and one mark per date and window, so even
+    one that holds a large share of all events is a small group.
+    """
     lo, hi = as_date(start, "start"), as_date(end, "end")
-    ev = expand_to_score_dates(events.select("lead_id", "event_date", "event_type", "channel"), lo, hi)
-    if lo == hi:
-        counts, windows, extra = _daily_spec(F.lit(lo))
-        agg = _two_stage(ev.drop("score_date"), ["lead_id"], counts, windows, extra)
-        return _finish_daily(agg.withColumn("score_date", F.lit(lo)))
-    counts, windows, extra = _daily_spec(F.col("score_date"))
-    return _finish_daily(_two_stage(ev, ["score_date", "lead_id"], counts, windows, extra))
+    engaged = F.when(F.col("event_type").isin(*ENGAGEMENT_TYPES), F.col("event_date"))
+    per_day = (in_scope(events, lo, hi).groupBy("lead_id", "channel", "event_date")
+               .agg(F.count("*").alias("n_events"), F.max(engaged).alias("_last_engagement"),
+                    *[count_where(F.col("event_type") == etype).alias(name) for name, etype in DAILY_TYPE_COLUMNS])
+               .repartition("lead_id"))
+    # a channel leaves the window after its last event there, or is counted again by the next one
+    again = F.lead("event_date").over(Window.partitionBy("lead_id", "channel").orderBy("event_date"))
+    per_day = per_day.withColumn("_again", again)
+
+    def mark(date: Column, counts: dict[int, int], channels: dict[int, int]) -> Column:
+        return F.struct(date.alias("date"), *[F.lit(counts.get(n, 0)).alias(f"count{n}") for n in WINDOWS],
+                        *[F.lit(channels.get(n, 0)).alias(f"channel{n}") for n in WINDOWS])
+
+    everywhere = dict.fromkeys(WINDOWS, 1)
+    marks = [mark(F.col("event_date"), everywhere, everywhere)]
+    for n in WINDOWS:
+        leaves = F.date_add("event_date", n + 1)
+        marks += [mark(leaves, {n: -1}, {}), mark(F.least(leaves, "_again"), {}, {n: -1})]
+    names = {7: DAILY_TYPE_COLUMNS, 30: DAILY_TYPE_COLUMNS, 90: DAILY_90D_TYPE_COLUMNS}
+    changes = {f"w{n}d_{name}": F.col(name) * F.col(f"m.count{n}") for n in WINDOWS
+               for name in ["n_events", *[c for c, _ in names[n]]]}
+    changes |= {f"w{n}d_channel_diversity": F.when(F.col("channel").isNotNull(), F.col(f"m.channel{n}")).otherwise(0)
+                for n in WINDOWS}
+    marked = (per_day.withColumn("m", F.explode(F.array(*marks))).where(F.col("m.date") <= F.lit(hi))
+              .groupBy("lead_id", F.greatest("m.date", F.lit(lo)).alias("score_date"))
+              .agg(*[F.sum(change).alias(name) for name, change in changes.items()],
+                   F.max("_last_engagement").alias("_last_engagement")))
+    so_far = Window.partitionBy("lead_id").orderBy("score_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = marked.unionByName(spine.select("lead_id", "score_date", F.lit(True).alias("asked")), allowMissingColumns=True)
+    totals = both.select("lead_id", "score_date", "asked", F.max("_last_engagement").over(so_far).alias("_last"),
+                         *[F.sum(name).over(so_far).alias(name) for name in changes]).where("asked")
+    some = F.col("w90d_n_events") > 0
+    recent = F.col("_last") >= F.date_sub("score_date", SCOPE_DAYS)
+    return _finish_daily(totals.select("lead_id", "score_date", *[F.when(some, F.col(name)).alias(name) for name in changes],
+                                       F.when(some & recent, F.col("_last")).alias("_last_engagement")))
 
 
 def daily_channel_state(events: DataFrame, as_of: DateLike) -> DataFrame:
     """First stage of the daily aggregate for one day, per (lead, channel): usable as streaming state."""
-    ev = expand_to_score_dates(events.select("lead_id", "event_date", "event_type", "channel"), as_of, as_of)
+    ev = in_scope(events, as_of, as_of).withColumn("score_date", F.lit(as_date(as_of)))
     counts, _, extra = _daily_spec(F.col("score_date"))
     return ev.groupBy("score_date", "lead_id", "channel").agg(
         *[count_where(cond).alias(name) for name, cond in counts.items()],
@@ -161,7 +197,7 @@ def feat_behavioral_from_state(state: DataFrame, dim_leads: DataFrame, as_of: Da
         diversity.append(count_where(present).alias(name))
     agg = state.groupBy("score_date", "lead_id").agg(
         *[F.sum(name).alias(name) for name in counts], *diversity, *[F.max(name).alias(name) for name in extra])
-    return _with_spine(_finish_daily(agg), dim_leads, as_of, as_of)
+    return _with_spine(_finish_daily(agg), dim_leads, as_of)
 
 
 def engagement_score(weights=ENGAGEMENT_WEIGHTS, cap: int = ENGAGEMENT_CAP) -> Column:
@@ -172,17 +208,15 @@ def engagement_score(weights=ENGAGEMENT_WEIGHTS, cap: int = ENGAGEMENT_CAP) -> C
     return F.round(F.least(F.lit(cap).cast("bigint"), total).cast("double"), 2)
 
 
-def _with_spine(aggs: DataFrame, dim_leads: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    lo, hi = as_date(start, "start"), as_date(end, "end")
-    if lo == hi:
-        # One score date: join on lead_id alone, so both sides keep their lead_id partitioning.
-        spine = active_leads(dim_leads, lo).select("lead_id")
-        joined = spine.join(aggs.drop("score_date"), "lead_id", "left").withColumn("score_date", F.lit(lo))
-    else:
-        joined = active_leads_by_date(dim_leads, lo, hi).join(aggs, ["score_date", "lead_id"], "left")
-    out = (joined.withColumn("answer_rate_90d", F.coalesce(F.col("answer_rate_90d"), F.lit(0.0)))
-           .withColumn("engagement_score", engagement_score()))
-    return out.select(*FEAT_BEHAVIORAL_COLUMNS)
+def _with_spine(aggs: DataFrame, dim_leads: DataFrame, as_of: DateLike) -> DataFrame:
+    """The aggregates of one score date for every active lead of that day."""
+    spine = active_leads(dim_leads, as_of).select("lead_id")
+    return _derived(spine.join(aggs.drop("score_date"), "lead_id", "left").withColumn("score_date", F.lit(as_date(as_of))))
+
+
+def _derived(joined: DataFrame) -> DataFrame:
+    return (joined.withColumn("answer_rate_90d", F.coalesce(F.col("answer_rate_90d"), F.lit(0.0)))
+            .withColumn("engagement_score", engagement_score())).select(*FEAT_BEHAVIORAL_COLUMNS)
 
 
 def feat_behavioral(raw_events: DataFrame, dim_leads: DataFrame, start: DateLike,
@@ -192,8 +226,9 @@ def feat_behavioral(raw_events: DataFrame, dim_leads: DataFrame, start: DateLike
     One row per active lead and score date, leads without events included (their
     window columns are NULL, the answer rate 0 and the engagement score 0).
     """
-    end = start if end is None else end
-    return _with_spine(daily_window_aggregates(raw_events, start, end), dim_leads, start, end)
+    if end is None or as_date(start) == as_date(end):
+        return _with_spine(daily_window_aggregates(raw_events, start), dim_leads, start)
+    return _derived(window_aggregates_by_date(raw_events, active_leads_by_date(dim_leads, start, end), start, end))
 
 
 def freshness(raw_events: DataFrame, dim_leads: DataFrame, scope_days: int = SCOPE_DAYS) -> DataFrame:

@@ -4,6 +4,7 @@ one call-list row per tax id, reruns change nothing, and plans stay on the JVM."
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -46,7 +47,7 @@ def test_training_windows_nest_and_ignore_order(spark, rows):
 @SLOW
 @given(st.lists(event, min_size=1, max_size=40))
 def test_daily_windows_nest(spark, rows):
-    for r in behavior.daily_window_aggregates(_events(spark, rows), DAY, DAY).collect():
+    for r in behavior.daily_window_aggregates(_events(spark, rows), DAY).collect():
         assert r["w7d_n_events"] <= r["w30d_n_events"] <= r["w90d_n_events"]
         assert r["days_since_last_engagement"] is None or 0 <= r["days_since_last_engagement"] <= 90
 
@@ -88,3 +89,22 @@ def test_plans_have_no_python_udfs(spark, sf01):
                w.build_feat_behavioral(spark, sf01, "2024-06-21", "2024-06-30")):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_long_backfill_equals_single_days(spark):
+    """Made-up events of a few leads over half a year, with long gaps and one very busy lead."""
+    rng = random.Random(11)
+    first = dt.date(2024, 1, 1)
+    rows = [(f"L{min(rng.randrange(12), 6)}", first + dt.timedelta(days=rng.choice([rng.randrange(200), 40])),
+             rng.choice(["CALL_ANSWERED", "CALL_MISSED", "PORTAL_LOGIN", "OTHER", None]), rng.choice(["PHONE", "EMAIL", None]))
+            for _ in range(300)] + [("L9", first, "CALL_ANSWERED", "PHONE")]
+    events = spark.createDataFrame(rows, "lead_id string, event_date date, event_type string, channel string")
+    lo, hi = dt.date(2024, 2, 20), dt.date(2024, 6, 10)
+    leads = spark.createDataFrame([(f"L{i}", lo + dt.timedelta(days=d - 1), "OPEN") for i in range(10) for d in range(112)],
+                                  "lead_id string, partition_date date, status string").cache()
+    long = {}
+    for r in behavior.feat_behavioral(events, leads, lo, hi).collect():
+        long.setdefault(r["score_date"], set()).add(tuple(r))
+    assert len(long) == 112
+    for day in (lo, dt.date(2024, 3, 31), dt.date(2024, 4, 1), dt.date(2024, 5, 11), hi):
+        assert {tuple(r) for r in behavior.feat_behavioral(events, leads, day).collect()} == long[day]

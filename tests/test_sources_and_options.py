@@ -60,7 +60,7 @@ def test_window_edges_both_variants(spark):
     events = spark.createDataFrame(rows, "lead_id string, event_date date, event_type string, channel string")
     train = behavior.training_behavior(events, day).first()
     assert (train["w7d_n_events"], train["w30d_n_events"], train["w90d_n_events"]) == (3, 5, 7)
-    daily = behavior.daily_window_aggregates(events, day, day).first()
+    daily = behavior.daily_window_aggregates(events, day).first()
     assert (daily["w7d_n_events"], daily["w30d_n_events"], daily["w90d_n_events"]) == (2, 4, 6)
     past = behavior.training_behavior(events, day, past_only=True).first()
     assert past["days_since_last_engagement"] == 0 and past["w7d_n_events"] == 2

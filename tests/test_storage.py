@@ -18,8 +18,10 @@ def _new_dir(scratch):
     return tempfile.mkdtemp(prefix="run-", dir=scratch)
 
 
-def test_feature_backfill_matches_sql(spark, sf01):
-    assert_same_rows(w.feat_behavioral_backfill(spark, sf01), oracle(sf01, "feat_behavioral_backfill"))
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_feature_backfill_matches_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(w.feat_behavioral_backfill(spark, tables), oracle(tables, "feat_behavioral_backfill"))
 
 
 def test_feature_backfill_resumes_and_reruns(spark, sf01, scratch):

@@ -176,28 +176,25 @@ def window_aggregates_by_date(events: DataFrame, spine: DataFrame, start: DateLi
                                        F.when(some & recent, F.col("_last")).alias("_last_engagement")))
 
 
-def daily_channel_state(events: DataFrame, as_of: DateLike) -> DataFrame:
-    """First stage of the daily aggregate for one day, per (lead, channel): usable as streaming state."""
-    ev = in_scope(events, as_of, as_of).withColumn("score_date", F.lit(as_date(as_of)))
-    counts, _, extra = _daily_spec(F.col("score_date"))
-    return ev.groupBy("score_date", "lead_id", "channel").agg(
+def lead_state(events: DataFrame, as_of: DateLike) -> DataFrame:
+    """The aggregates of one score date in one stage per lead, usable as streaming state.
+
+    Channels are kept as small sets, since a stream can be grouped only once.
+    """
+    day = F.lit(as_date(as_of))
+    counts, windows, extra = _daily_spec(day)
+    inside = {name: F.lit(True) if lower is None else F.col("event_date") >= lower for name, lower in windows.items()}
+    state = in_scope(events, as_of, as_of).groupBy("lead_id").agg(
         *[count_where(cond).alias(name) for name, cond in counts.items()],
-        F.max("event_date").alias("_last_date"),
-        *[F.max(expr).alias(name) for name, expr in extra.items()])
+        *[F.max(expr).alias(name) for name, expr in extra.items()],
+        *[F.collect_set(F.when(cond, F.col("channel"))).alias(name) for name, cond in inside.items()])
+    return state.withColumns({name: F.size(name).cast("long") for name in windows})
 
 
-def feat_behavioral_from_state(state: DataFrame, dim_leads: DataFrame, as_of: DateLike) -> DataFrame:
-    """Finish the daily table from per-(lead, channel) state: second stage, active-lead spine, derived columns."""
-    counts, windows, extra = _daily_spec(F.col("score_date"))
-    diversity = []
-    for name, lower in windows.items():
-        present = F.col("channel").isNotNull()
-        if lower is not None:
-            present = present & (F.col("_last_date") >= lower)
-        diversity.append(count_where(present).alias(name))
-    agg = state.groupBy("score_date", "lead_id").agg(
-        *[F.sum(name).alias(name) for name in counts], *diversity, *[F.max(name).alias(name) for name in extra])
-    return _with_spine(_finish_daily(agg), dim_leads, as_of)
+def features_of(state: DataFrame, dim_leads: DataFrame, as_of: DateLike) -> DataFrame:
+    """Rows of the daily table for the active leads in ``state``."""
+    aggs = _finish_daily(state.withColumn("score_date", F.lit(as_date(as_of))))
+    return _derived(aggs.join(active_leads(dim_leads, as_of).select("lead_id"), "lead_id", "left_semi"))
 
 
 def engagement_score(weights=ENGAGEMENT_WEIGHTS, cap: int = ENGAGEMENT_CAP) -> Column:

@@ -49,6 +49,8 @@ def curve(scored: DataFrame, group_cols: list[str] | None = None, score: str = "
     counts = materialize(score_counts(scored, groups, score, label))
     cum = running_totals(counts, groups, [F.col(score).desc()], ["n", "p"], materialize_input=False)
     totals = counts.groupBy(*groups).agg(F.sum("n").alias("tot_n"), F.sum("p").alias("tot_p"))
+    if groups == ["_all"]:
+        totals = F.broadcast(totals)  # one row
     return null_safe_join(cum, totals, groups)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadcast.functions.columns import DateLike, as_date
+from leadcast.session import materialize
 
 TABLE_MARKER = "_leadcast_table"
 
@@ -71,6 +72,29 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = "score_date"
             spark.createDataFrame([], df.drop(partition_col).schema).write.mode("overwrite").parquet(folder)
 
 
+def upsert_rows(changed: DataFrame, path: str, schema: T.StructType, key: str, buckets: int,
+                partition_col: str = "score_date") -> None:
+    """Replace or add the rows of the changed keys, in a table laid out by date and bucket of keys.
+
+    Only the buckets that hold a changed key are read and written. Running it again changes nothing.
+    """
+    spark = changed.sparkSession
+    _mark_table(spark, path)
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    changed = materialize(changed.withColumn("bucket", bucket))
+    touched = [(r[0], r[1]) for r in changed.select(partition_col, "bucket").distinct().collect()]
+    stored = [d for d in {t[0] for t in touched} if d in stored_dates(spark, path, partition_col)]
+    rows = changed
+    if stored:
+        old = spark.read.schema(T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])).parquet(path)
+        old = old.where(F.col(partition_col).isin(stored) & F.col("bucket").isin([b for _, b in touched]))
+        old = old.join(changed.select(partition_col, "bucket").distinct(), [partition_col, "bucket"], "left_semi")
+        kept = old.join(changed.select(partition_col, key), [partition_col, key], "left_anti")
+        rows = materialize(kept.select(*changed.columns).unionByName(changed))  # read before it is replaced
+    (rows.repartition(partition_col, "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col, "bucket").parquet(path))
+
+
 def _files(spark: SparkSession, folder: str) -> set[str]:
     jpath, fs = _fs(spark, folder)
     return {status.getPath().getName() for status in fs.listStatus(jpath)}

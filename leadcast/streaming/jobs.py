@@ -1,11 +1,11 @@
 """Structured Streaming versions of the daily jobs.
 
-* ``start_feat_behavioral``: events arrive in any order and any delay; the per
-  (lead, channel) first-stage aggregate of the day is streaming state.  Every batch
-  re-derives the day's feature rows from the complete state and overwrites the day's
-  partition, which is idempotent, so a restart from the checkpoint neither loses nor
-  double-counts events.  Late events inside the 90-day scope count; future-dated ones
-  never do; no watermark drops anything, as the state is bounded by leads x channels.
+* ``start_feat_behavioral``: events arrive in any order and any delay; the aggregate of each
+  lead is streaming state.  A batch gives the leads that it changed, and only the buckets of the
+  stored day that hold them are rewritten.  Writing a batch twice changes nothing, so a restart
+  from the checkpoint neither loses nor double-counts events.  Late events inside the 90-day
+  scope count; future-dated ones never do; no watermark drops anything, as the state is
+  bounded by the leads.
 * ``start_staging``: each document is staged on the UTC date of its own timestamp to a
   file sink, and documents that can never pass go to a quarantine file sink; file
   sinks with checkpoints are exactly once.
@@ -25,19 +25,35 @@ from leadcast.functions.ranking import descending_rank
 from leadcast.operators import behavior, mart, staging
 from leadcast.plans.warehouse import CALL_LIST_CLUSTER
 from leadcast.sources import store
+from leadcast.sources.outputs import FEAT_BEHAVIORAL_SCHEMA
+from leadcast.sources.tables import SCHEMAS
+
+#: Parts of a stored day that the streaming features rewrite on their own.
+FEATURE_BUCKETS = 64
 
 
 def start_feat_behavioral(events: DataFrame, dim_leads: DataFrame, as_of: DateLike, feature_table: str,
-                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the ``score_date = as_of`` partition of the feature table current as events arrive."""
+                          checkpoint: str, available_now: bool = True, buckets: int = FEATURE_BUCKETS) -> StreamingQuery:
+    """Keep the ``score_date = as_of`` partition of the feature table current as events arrive.
+
+    The table is laid out by buckets of leads, so it should not be one that the daily batch job writes.
+    A new checkpoint begins with a row without events for each active lead.
+    """
     day = as_date(as_of)
-    state = behavior.daily_channel_state(events, day)
+    spark = events.sparkSession
+
+    def upsert(rows: DataFrame) -> None:
+        store.upsert_rows(rows, feature_table, FEAT_BEHAVIORAL_SCHEMA, "lead_id", buckets)
+
+    if not store.path_exists(spark, f"{checkpoint}/commits/0"):
+        no_events = spark.createDataFrame([], SCHEMAS["raw_events"])
+        upsert(behavior.feat_behavioral(no_events, dim_leads, day))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = behavior.feat_behavioral_from_state(batch, dim_leads, day)
-        store.write_partitions(rows, feature_table)
+        upsert(behavior.features_of(batch, dim_leads, day))
 
-    writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = (behavior.lead_state(events, day).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(publish))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

@@ -32,8 +32,10 @@ from leadcast.llm.batches import bounded_batches, list_array
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-#: Words that a task remembers before it starts afresh (about 120 MB).
+#: Words that a task remembers before it starts afresh: about 120 MB, and 210 MB at most.
 REMEMBERED_WORDS = 600_000
+#: Longer parts, such as texts without blanks, are encoded each time.
+LONGEST_REMEMBERED = 24
 
 _MASK = (1 << 64) - 1
 _MIX = 0x9E3779B97F4A7C15
@@ -100,14 +102,16 @@ class MinimalPerfectHash:
 
 
 class _Words(dict):
-    """Ids (little-endian 32-bit) of text parts, encoded when first asked for."""
+    """Ids (little-endian 32-bit) of text parts, encoded when first asked for. Long parts are not kept."""
 
     def __init__(self, encode, lead: str):
         super().__init__()
         self.encode, self.lead = encode, lead
 
     def __missing__(self, part: str) -> bytes:
-        self[part] = ids = self.encode(part, self.lead)
+        ids = self.encode(part, self.lead)
+        if len(part) <= LONGEST_REMEMBERED:
+            self[part] = ids
         return ids
 
 

@@ -14,7 +14,7 @@ of all events never lands whole in one task, and channel diversity needs no
 collected set.
 
 Many score dates are built in one pass. Events are first counted per lead, channel and day.
-Each such count enters a window on its day and leaves it some days later, so running totals of
+Each such count enters a window on its day (or once it is known) and leaves it some days later, so running totals of
 these few marks give every score date, however long the range is.
 """
 
@@ -92,12 +92,13 @@ def _two_stage(events: DataFrame, keys: list[str], counts: dict[str, Column], wi
     )
 
 
-def in_scope(events: DataFrame, start: DateLike, end: DateLike, scope_days: int = SCOPE_DAYS) -> DataFrame:
+def in_scope(events: DataFrame, start: DateLike, end: DateLike, scope_days: int = SCOPE_DAYS,
+             more: tuple[str, ...] = ()) -> DataFrame:
     """Events that some score date from ``start`` to ``end`` looks back on."""
     lo, hi = as_date(start, "start"), as_date(end, "end")
     if lo > hi:
         raise ValueError("start must not be after end")
-    return events.select("lead_id", "event_date", "event_type", "channel").where(
+    return events.select("lead_id", "event_date", "event_type", "channel", *more).where(
         F.col("event_date").between(F.date_sub(F.lit(lo), scope_days), F.lit(hi)))
 
 
@@ -132,31 +133,37 @@ def daily_window_aggregates(events: DataFrame, as_of: DateLike) -> DataFrame:
     return _finish_daily(agg.withColumn("score_date", day))
 
 
-def window_aggregates_by_date(events: DataFrame, spine: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+def window_aggregates_by_date(events: DataFrame, spine: DataFrame, start: DateLike, end: DateLike,
+                              known_from: str | None = None) -> DataFrame:
     """The same for each (score_date, lead_id) in ``spine``, all score dates at once.
 
-    A lead has at most one count per channel and day, and one mark per date and window, so even
+    With a column ``known_from``, an event counts only on score dates from that date on.
+    A lead has few counts per channel and day, and one mark per date and window, so even
     one that holds a large share of all events is a small group.
     """
     lo, hi = as_date(start, "start"), as_date(end, "end")
     engaged = F.when(F.col("event_type").isin(*ENGAGEMENT_TYPES), F.col("event_date"))
-    per_day = (in_scope(events, lo, hi).groupBy("lead_id", "channel", "event_date")
+    scoped = in_scope(events, lo, hi, more=(known_from,) if known_from else ())
+    enters = F.greatest("event_date", known_from) if known_from else F.col("event_date")
+    per_day = (scoped.groupBy("lead_id", "channel", "event_date", enters.alias("_enters"))
                .agg(F.count("*").alias("n_events"), F.max(engaged).alias("_last_engagement"),
                     *[count_where(F.col("event_type") == etype).alias(name) for name, etype in DAILY_TYPE_COLUMNS])
                .repartition("lead_id"))
-    # a channel leaves the window after its last event there, or is counted again by the next one
-    again = F.lead("event_date").over(Window.partitionBy("lead_id", "channel").orderBy("event_date"))
-    per_day = per_day.withColumn("_again", again)
+    # the latest event of the channel that was known before: the channel counts as present until that one leaves
+    earlier = Window.partitionBy("lead_id", "channel").orderBy("_enters", "event_date").rowsBetween(
+        Window.unboundedPreceding, -1)
+    per_day = per_day.withColumn("_earlier", F.max("event_date").over(earlier))
 
-    def mark(date: Column, counts: dict[int, int], channels: dict[int, int]) -> Column:
+    def mark(date: Column, counts: dict[int, int], channels: dict[int, Column]) -> Column:
         return F.struct(date.alias("date"), *[F.lit(counts.get(n, 0)).alias(f"count{n}") for n in WINDOWS],
-                        *[F.lit(channels.get(n, 0)).alias(f"channel{n}") for n in WINDOWS])
+                        *[channels.get(n, F.lit(0)).alias(f"channel{n}") for n in WINDOWS])
 
-    everywhere = dict.fromkeys(WINDOWS, 1)
-    marks = [mark(F.col("event_date"), everywhere, everywhere)]
+    marks = [mark(F.col("_enters"), dict.fromkeys(WINDOWS, 1), {})]
     for n in WINDOWS:
         leaves = F.date_add("event_date", n + 1)
-        marks += [mark(leaves, {n: -1}, {}), mark(F.least(leaves, "_again"), {}, {n: -1})]
+        appears = F.greatest("_enters", F.date_add("_earlier", n + 1))
+        prolongs = F.when(appears < leaves, 1).otherwise(0)
+        marks += [mark(F.greatest(leaves, "_enters"), {n: -1}, {n: -prolongs}), mark(appears, {}, {n: prolongs})]
     names = {7: DAILY_TYPE_COLUMNS, 30: DAILY_TYPE_COLUMNS, 90: DAILY_90D_TYPE_COLUMNS}
     changes = {f"w{n}d_{name}": F.col(name) * F.col(f"m.count{n}") for n in WINDOWS
                for name in ["n_events", *[c for c, _ in names[n]]]}
@@ -280,3 +287,36 @@ def training_behavior(raw_events: DataFrame, as_of: DateLike, past_only: bool =
            .withColumn("days_since_last_engagement",
                        F.coalesce(F.datediff(day, F.col("_last_engagement")), F.lit(999)).cast("int")))
     return out.select(*TRAINING_BEHAVIOR_COLUMNS)
+
+
+def known_that_morning(raw_events: DataFrame, dim_leads: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    """The daily feature table as it could be built at 00:00 UTC of each score date, from the events that had arrived."""
+    arrived = raw_events.withColumn("_known_from", F.date_add(F.to_date("ingested_at"), 1))
+    spine = active_leads_by_date(dim_leads, start, end)
+    return _derived(window_aggregates_by_date(arrived, spine, start, end, "_known_from"))
+
+
+def answer_patterns(raw_events: DataFrame, dim_leads: DataFrame, as_of: DateLike, scope_days: int = SCOPE_DAYS,
+                    utc_offset_hours: int = -3) -> DataFrame:
+    """Calls and answer rate of each active lead before and after noon, local time, and the better half of the day.
+
+    An event has no time of its own, so its arrival stands for it. Rows that arrived on another
+    day (UTC) than the call's are left out.
+    """
+    day = F.lit(as_date(as_of))
+    calls = raw_events.where(F.col("event_type").isin("CALL_ANSWERED", "CALL_MISSED")
+                             & F.col("event_date").between(F.date_sub(day, scope_days), day)
+                             & (F.to_date("ingested_at") == F.col("event_date")))
+    morning = F.hour(F.col("ingested_at") + F.expr(f"INTERVAL '{utc_offset_hours}' HOUR")) < 12
+    answered = F.col("event_type") == "CALL_ANSWERED"
+    counted = calls.groupBy("lead_id").agg(
+        count_where(morning).alias("n_morning_calls"), count_where(morning & answered).alias("_morning"),
+        count_where(~morning).alias("n_afternoon_calls"), count_where(~morning & answered).alias("_afternoon"))
+    halves = ("morning", "afternoon")
+    rates = (active_leads(dim_leads, as_of).select("lead_id").join(counted, "lead_id", "left")
+             .fillna(0, [f"n_{half}_calls" for half in halves])
+             .withColumns({f"{half}_answer_rate": F.try_divide(f"_{half}", f"n_{half}_calls") for half in halves}))
+    better = (F.when(F.col("morning_answer_rate") > F.col("afternoon_answer_rate"), "MORNING")
+              .when(F.col("afternoon_answer_rate") > F.col("morning_answer_rate"), "AFTERNOON").otherwise("ANY"))
+    return rates.select("lead_id", *[c for half in halves for c in (f"n_{half}_calls", f"{half}_answer_rate")],
+                        better.alias("suggested_call_window"))

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import json
 import uuid
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,6 +213,50 @@ def model_save_load_roundtrip(spark: SparkSession, tables_dir: str, as_of: DateL
     return before_rows.join(after_rows, "lead_id", "inner").select("lead_id", "score_before", "score_after")
 
 
+def explain_lead_scores(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,
+                        model_path: str | None = None, reasons: int = 3) -> DataFrame:
+    """How much every feature raised or lowered each active lead's score, and the strongest reasons for it.
+
+    Reasons are the features that raised it most, ties by name.
+    """
+    prepare_session(spark)
+    model = _saved_model(spark, tables_dir, model_path)
+    explained = model.explain(training.build_scoring_matrix(spark, Tables(spark, tables_dir), model.vocabulary, as_of))
+    names = F.array(*[F.lit(n) for n in model.layout.names])
+    raised = F.filter(F.zip_with("contributions", names, lambda c, name: F.struct((-c).alias("lowered"), name.alias("name"))),
+                      lambda r: r["lowered"] < 0)
+    top = F.transform(F.slice(F.array_sort(raised), 1, reasons), lambda r: r["name"])
+    return explained.select("lead_id", "base_margin", "margin", F.map_from_arrays(names, "contributions").alias("contributions"),
+                            top.alias("top_reasons"))
+
+
+# ---------------------------------------------------------------- settings
+
+#: Settings tried by default: shallow or deep trees, with converters weighted as they are or up.
+TUNING_SETTINGS = tuple(PropensityConfig(max_depth=depth, scale_pos_weight=weight) for depth in (3, 6) for weight in (1.0, 24.0))
+
+
+def tune_model_settings(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_REFERENCE_DATE,
+                        settings: tuple[PropensityConfig, ...] = TUNING_SETTINGS, settings_path: str | None = None) -> DataFrame:
+    """Try settings on one stratified split and save those that rank its converters best for the next training.
+
+    Ties go to fewer trees, then to shallower ones, then to the lower weight of converters.
+    """
+    prepare_session(spark)
+    found = propensity.compare_settings(*_training_matrix(spark, tables_dir, as_of), list(settings))
+    rows = [(c.max_depth, float(c.scale_pos_weight), n, float(v)) for c, (n, v) in zip(settings, found)]
+    best = min(range(len(rows)), key=lambda i: (-rows[i][3], rows[i][2], rows[i][0], rows[i][1]))
+    chosen = spark.createDataFrame([(json.dumps(asdict(settings[best])),)], "value string")
+    chosen.coalesce(1).write.mode("overwrite").text(settings_path or fresh_store(spark, "model_settings"))
+    return spark.createDataFrame([(*r, i == best) for i, r in enumerate(rows)],
+                                 "max_depth int, pos_weight double, n_trees int, aucpr double, chosen boolean")
+
+
+def saved_settings(spark: SparkSession, settings_path: str) -> PropensityConfig:
+    """The settings that :func:`tune_model_settings` saved, to train with."""
+    return PropensityConfig.of(json.loads(spark.read.text(settings_path).first()[0]))
+
+
 # ---------------------------------------------------------------- retraining and other targets
 
 #: Retraining weighs converters up by about the ratio of other leads to them.

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadcast.functions.columns import DateLike
+from leadcast.functions.columns import DateLike, as_date
 from leadcast.operators import behavior, features, leads
 from leadcast.session import fresh_store, prepare_session
 from leadcast.sources.store import path_exists
@@ -35,6 +36,28 @@ def behavioral_features_past_only(spark: SparkSession, tables_dir: str,
     return behavior.training_behavior(Tables(spark, tables_dir).raw_events, as_of, past_only=True)
 
 
+def point_in_time_training_set(spark: SparkSession, tables_dir: str, start: DateLike = _dt.date(2024, 6, 21),
+                               end: DateLike = DEFAULT_REFERENCE_DATE, horizon: int = 7) -> DataFrame:
+    """Behaviour of each active lead as known on the morning of each date, and whether it converted from then on.
+
+    ``converted`` is 1 if a snapshot of the ``horizon`` days from that date on has the status
+    CONVERTED. Dates whose horizon the snapshots do not cover yet give no rows.
+    """
+    prepare_session(spark)
+    t = Tables(spark, tables_dir)
+    first, last = as_date(start, "start"), as_date(end, "end")
+    newest = t.dim_leads.agg(F.max("partition_date")).first()[0]
+    covered = min(last, newest - _dt.timedelta(days=horizon - 1)) if newest else first
+    known = behavior.known_that_morning(t.raw_events, t.dim_leads, first, max(covered, first))
+    if newest is None or covered < first:
+        known = known.where(F.lit(False))
+    conversions = (t.dim_leads.where((F.col("status") == "CONVERTED") & (F.col("partition_date") >= F.lit(first)))
+                   .groupBy("lead_id").agg(F.collect_set("partition_date").alias("_days")))
+    converted = F.exists("_days", lambda d: d.between(F.col("score_date"), F.date_add("score_date", horizon - 1)))
+    return known.join(conversions, "lead_id", "left").select(
+        *known.columns, F.coalesce(converted, F.lit(False)).cast("int").alias("converted"))
+
+
 def product_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active product portfolio per lead: one flag per product code and the number of active products."""
     prepare_session(spark)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadcast.functions.columns import DateLike, as_date
 from leadcast.operators import behavior, customers, followup, leads, mart, staging
-from leadcast.session import fresh_store, prepare_session
+from leadcast.session import fresh_store, materialize, prepare_session
 from leadcast.sources import store
 from leadcast.sources.cutoffs import read_cutoffs
 from leadcast.sources.outputs import FEAT_BEHAVIORAL_SCHEMA, MART_SCHEMA, QUARANTINE_SCHEMA
@@ -214,6 +214,13 @@ def broker_capacity_call_list(spark: SparkSession, tables_dir: str, as_of: DateL
     return fitted
 
 
+def overflow_lead_reassignment(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_RUN_DATE) -> DataFrame:
+    """Leads beyond their broker's daily capacity, each with the broker whose free call it gets, best leads first."""
+    prepare_session(spark)
+    capacity = Tables(spark, tables_dir).broker_capacity
+    return mart.reassign_overflow(mart.fit_to_capacity(build_call_list(spark, tables_dir, as_of), capacity), capacity)
+
+
 def mart_backfill(spark: SparkSession, tables_dir: str, start: DateLike = _dt.date(2024, 6, 23),
                   end: DateLike = DEFAULT_RUN_DATE, call_list_table: str | None = None,
                   dates_per_job: int = DATES_PER_JOB, run: str | None = None) -> DataFrame:
@@ -285,3 +292,25 @@ def customer_identity_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which customer records are the same person or company, however the tax id was typed."""
     prepare_session(spark)
     return customers.identity_map(Tables(spark, tables_dir).dim_customers)
+
+
+def answer_pattern_call_windows(spark: SparkSession, tables_dir: str, as_of: DateLike = DEFAULT_RUN_DATE) -> DataFrame:
+    """The half of the day in which each active lead has answered more of its calls."""
+    prepare_session(spark)
+    t = Tables(spark, tables_dir)
+    return behavior.answer_patterns(t.raw_events, t.dim_leads, as_of)
+
+
+def opt_out_erasure(spark: SparkSession, tables_dir: str, call_list_table: str, feature_table: str,
+                    as_of: DateLike = DEFAULT_RUN_DATE) -> DataFrame:
+    """Delete people who opted out from both stored tables, with all their leads; rows erased and kept per date.
+
+    The rows that stay are unchanged, and so are their broker ranks. Running it again erases nothing more.
+    """
+    prepare_session(spark)
+    t = Tables(spark, tables_dir)
+    gone = materialize(customers.opted_out_leads(t.dim_leads, t.dim_customers, as_of))
+    counts = [("mart_lead_scoring", *c) for c in store.erase_keys(
+        gone, call_list_table, MART_SCHEMA, "lead_id", cluster_cols=CALL_LIST_CLUSTER)]
+    counts += [("feat_behavioral", *c) for c in store.erase_keys(gone, feature_table, FEAT_BEHAVIORAL_SCHEMA, "lead_id")]
+    return spark.createDataFrame(counts, "table_name string, score_date date, n_erased bigint, n_kept bigint")

@@ -95,6 +95,38 @@ def upsert_rows(changed: DataFrame, path: str, schema: T.StructType, key: str, b
      .partitionBy(partition_col, "bucket").parquet(path))
 
 
+def erase_keys(keys: DataFrame, path: str, schema: T.StructType, key: str, partition_col: str = "score_date",
+               cluster_cols: list[str] | None = None) -> list[tuple[_dt.date, int, int]]:
+    """Delete all stored rows with a key in ``keys``; returns (date, rows erased, rows kept) of each stored date.
+
+    Only dates with such rows are rewritten, with their layout by bucket if they have one. All
+    other rows stay as they are. Running it again erases what a stopped run has left.
+    """
+    spark = keys.sparkSession
+    days = stored_dates(spark, path, partition_col)
+    if not days:
+        return []
+    bucketed = any(name.startswith("bucket=") for name in _files(spark, f"{path}/{partition_col}={days[0]}"))
+    layout = [partition_col, *(["bucket"] if bucketed else [])]
+    rows = spark.read.schema(T.StructType([*schema.fields, *([T.StructField("bucket", T.IntegerType())] if bucketed else [])])).parquet(path)
+    marked = rows.join(keys.select(key, F.lit(True).alias("_erased")).distinct(), key, "left")
+    counts = sorted(tuple(r) for r in marked.groupBy(partition_col).agg(F.count("_erased"), F.count_if(F.col("_erased").isNull())).collect())
+    touched = [day for day, erased, _ in counts if erased]
+    if touched:
+        kept = materialize(marked.where(F.col(partition_col).isin(touched) & F.col("_erased").isNull())
+                           .select(*schema.fieldNames(), *layout[1:]))  # read before it is replaced
+        if bucketed:
+            emptied = marked.where(F.col("_erased")).select(*layout).distinct().join(kept, layout, "left_anti").collect()
+            (kept.repartition(*layout).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*layout).parquet(path))
+            for day, bucket in emptied:
+                spark.createDataFrame([], kept.drop(*layout).schema).write.mode("overwrite").parquet(
+                    f"{path}/{partition_col}={day}/bucket={bucket}")
+        else:
+            write_partitions(kept, path, partition_col, cluster_cols, touched)
+    return counts
+
+
 def _files(spark: SparkSession, folder: str) -> set[str]:
     jpath, fs = _fs(spark, folder)
     return {status.getPath().getName() for status in fs.listStatus(jpath)}

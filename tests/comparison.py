@@ -11,7 +11,7 @@ import duckdb
 TABLES = ["leads", "raw_events", "lead_products", "crm_profiles", "dim_leads", "dim_customers",
           "stg_lead_arguments", "propensity_predictions"]
 #: Statements over published call lists.
-FROM_CALL_LISTS = ["call_list_outcomes", "crm_sync_delta"]
+FROM_CALL_LISTS = ["call_list_outcomes", "crm_sync_delta", "opt_out_erasure"]
 SQL_DIR = Path(__file__).resolve().parents[1] / "leadcast" / "plans" / "sql"
 
 

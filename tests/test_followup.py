@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from leadcast.operators import customers, followup
+from leadcast.operators import customers, followup, mart
 from leadcast.plans import warehouse
 from leadcast.sources import cutoffs, store
-from leadcast.sources.outputs import MART_SCHEMA
+from leadcast.sources.outputs import FEAT_BEHAVIORAL_SCHEMA, MART_SCHEMA
+from leadcast.sources.tables import Tables
 
 from comparison import assert_same_rows, oracle, rows_of
 
@@ -46,3 +50,56 @@ def test_staging_reads_stored_cutoffs_and_older_ones_return(spark, sf01, scratch
 
     assert 0.3 <= hot()[0] < 0.9 <= hot(1)[0] and hot()[1] > hot(1)[1]
     assert cutoffs.restore_cutoffs(spark, path, 1) == 3 and hot() == hot(1)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_opted_out_people_are_erased_and_all_else_stays(spark, scratch, request, which):
+    tables, calls, features = request.getfixturevalue(which), f"{scratch}/erased_calls_{which}", f"{scratch}/erased_features_{which}"
+    before = {"calls": rows_of(warehouse.mart_backfill(spark, tables, "2024-06-23", "2024-06-30", calls)),
+              "features": rows_of(warehouse.feat_behavioral_backfill(spark, tables, "2024-06-23", "2024-06-30", features))}
+    assert_same_rows(warehouse.opt_out_erasure(spark, tables, calls, features), oracle(tables, "opt_out_erasure"))
+    t = Tables(spark, tables)
+    gone = {r.lead_id for r in customers.opted_out_leads(t.dim_leads, t.dim_customers, "2024-06-30").collect()}
+    for name, path, schema in (("calls", calls, MART_SCHEMA), ("features", features, FEAT_BEHAVIORAL_SCHEMA)):
+        kept = rows_of(store.read_range(spark, path, schema, "2024-06-23", "2024-06-30"))
+        assert kept == [r for r in before[name] if r[0] not in gone] and len(kept) < len(before[name])
+    assert warehouse.opt_out_erasure(spark, tables, calls, features).agg(F.sum("n_erased")).first()[0] == 0
+
+
+def test_erasure_keeps_the_layout_by_bucket(spark, scratch):
+    path, schema = f"{scratch}/bucketed", "lead_id string, n int, score_date date"
+    # made-up leads
+    rows = spark.createDataFrame([(f"L{i}", i, dt.date(2024, 6, 29 + i % 2)) for i in range(12)], schema)
+    store.upsert_rows(rows, path, rows.schema, "lead_id", 8)
+    keys = spark.createDataFrame([("L1",), ("L1",), ("L3",), ("unknown",)], "lead_id string")
+    assert store.erase_keys(keys, path, rows.schema, "lead_id") == [(dt.date(2024, 6, 29), 0, 6), (dt.date(2024, 6, 30), 2, 4)]
+    store.upsert_rows(rows.where("lead_id = 'L5'").withColumn("n", F.lit(50)), path, rows.schema, "lead_id", 8)
+    left = {r.lead_id: r.n for r in store.read_range(spark, path, rows.schema, "2024-06-29", "2024-06-30").collect()}
+    assert left == {f"L{i}": 50 if i == 5 else i for i in range(12) if i not in (1, 3)}
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_overflow_leads_go_to_free_brokers_best_first(spark, request, which):
+    tables = request.getfixturevalue(which)
+    t = Tables(spark, tables)
+    fitted = warehouse.broker_capacity_call_list(spark, tables).collect()
+    free = {r.broker_id: max(0, r.calls_per_day or 0) for r in t.broker_capacity.collect()}
+    for r in fitted:
+        if r.to_call and r.broker_id in free:
+            free[r.broker_id] = max(0, free[r.broker_id] - 1)
+    want = sorted((-r.propensity_score, r.lead_id) for r in fitted if not r.to_call)
+    got = sorted(warehouse.overflow_lead_reassignment(spark, tables).collect(), key=lambda r: (-r.propensity_score, r.lead_id))
+    assert [(-r.propensity_score, r.lead_id) for r in got] == want
+    assert [r.reassigned for r in got] == [i < sum(free.values()) for i in range(len(got))]
+    taken = Counter(r.to_broker_id for r in got if r.reassigned)
+    assert all(n <= free[broker] for broker, n in taken.items())
+    assert all(r.to_broker_id != r.from_broker_id and (r.to_broker_id is None) != r.reassigned for r in got)
+
+
+def test_few_free_calls_go_to_the_best_leads(spark):
+    # made-up brokers: B1 has two leads too many, B2 one free call, B3 none, B4 no known capacity
+    fitted = spark.createDataFrame([("L1", 0.9, "B1", True), ("L2", 0.5, "B1", False), ("L3", 0.5, "B1", False),
+                                    ("L4", 0.4, "B2", True)], "lead_id string, propensity_score double, broker_id string, to_call boolean")
+    capacity = spark.createDataFrame([("B1", 1), ("B2", 2), ("B3", 0), ("B4", None)], "broker_id string, calls_per_day int")
+    got = {r.lead_id: (r.reassigned, r.to_broker_id) for r in mart.reassign_overflow(fitted, capacity).collect()}
+    assert got == {"L2": (True, "B2"), "L3": (False, None)}

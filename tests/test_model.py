@@ -6,6 +6,7 @@ import math
 from dataclasses import replace
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -246,3 +247,38 @@ def test_cross_sell_ignores_dropped_columns(spark, sf01, scratch):
     assert all(r["product_code"] == "AUTO" and 0 <= r["propensity_score"] <= 1 for r in got.values())
     with pytest.raises(ValueError, match="needs both classes"):
         modeling.cross_sell_propensity(spark, sf01, "NO_SUCH_PRODUCT", config=SMALL)
+
+
+def test_contributions_add_up_to_the_margin(spark, sf01, scratch, small_model):
+    model, matrix = small_model
+    path = f"{scratch}/explained_model"
+    model.save(spark, path)
+    rows = modeling.explain_lead_scores(spark, sf01, model_path=path).collect()
+    scores = {r["lead_id"]: r["propensity_score"] for r in modeling.predict_propensity(spark, sf01, model_path=path).collect()}
+    assert len(rows) == len(scores) and len({r["base_margin"] for r in rows}) == 1
+    constant = [n for n, c, key in model.layout.entries if key is None and matrix.select(c).distinct().count() == 1]
+    for r in rows:
+        added = r["contributions"]
+        assert sorted(added) == sorted(model.layout.names)
+        assert r["base_margin"] + sum(added.values()) == pytest.approx(r["margin"], abs=1e-6)
+        assert r["top_reasons"] == sorted((n for n in added if added[n] > 0), key=lambda n: (-added[n], n))[:3]
+        assert all(added[n] == 0 for n in constant)
+    # the margin is the trees' own: it gives each fold's probability
+    trees = model.folds[0].trees
+    x = np.array(propensity.assemble(matrix, model.layout, ["lead_id"]).limit(50).toPandas()["features"].tolist())
+    base, added = trees.contributions(x)
+    assert 1 / (1 + np.exp(-base - added.sum(axis=1))) == pytest.approx(trees.probabilities(x))
+    with pytest.raises(AnalysisException):
+        modeling.explain_lead_scores(spark, sf01, model_path=f"{scratch}/no_model_here")
+
+
+def test_tuning_saves_the_settings_that_rank_best(spark, sf01, scratch):
+    tried = tuple(replace(SMALL, max_depth=depth, scale_pos_weight=weight) for depth in (2, 3) for weight in (1.0, 24.0))
+    path = f"{scratch}/model_settings"
+    rows = modeling.tune_model_settings(spark, sf01, settings=tried, settings_path=path).collect()
+    assert [(r.max_depth, r.pos_weight) for r in rows] == [(2, 1.0), (2, 24.0), (3, 1.0), (3, 24.0)]
+    assert all(1 <= r.n_trees <= SMALL.max_trees and 0 <= r.aucpr <= 1 for r in rows)
+    chosen, = (i for i, r in enumerate(rows) if r.chosen)
+    assert rows[chosen].aucpr == max(r.aucpr for r in rows) and modeling.saved_settings(spark, path) == tried[chosen]
+    with pytest.raises(ValueError, match="must share"):
+        modeling.tune_model_settings(spark, sf01, settings=(SMALL, replace(SMALL, seed=1)))

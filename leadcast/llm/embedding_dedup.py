@@ -7,8 +7,13 @@ hyperplanes. Verified pairs of all passes are united into groups.
 
 The more vectors there are, the more bits two of them must share to stand in one window. So the
 number of passes grows with the number of vectors, and the share of pairs found stays the same.
+Vectors of one model often lean one way, so that even unrelated ones share many bits. Keys are
+therefore taken from the vectors less their mean, and the passes grow with the lean too.
 Equal vectors take one place in the order, so that many copies do not part their neighbours.
 
+Passes send vectors in half precision. Pairs too close to the threshold to tell are then compared
+in full, unless clearer links connect them already.
+
 Windows connect a large group without comparing all its members. Its links are then counted
 exactly: vectors within half the allowed angle of one member all link with each other, so only
 the few that lie further out are compared one by one.
@@ -16,6 +21,7 @@ the few that lie further out are compared one by one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,22 +41,56 @@ RECALL = 0.99
 MIN_PASSES = 12
 #: Neighbours in key order that each vector is compared with, per pass. At most BLOCK.
 WINDOW = 512
+#: Cosine at the threshold, less the mean, is taken for no lower than this. Where vectors lean so far that it is,
+#: nearly all of them link, and chains of links replace the pairs that no window holds.
+LEAST_CENTRED = 0.5
+#: More than half precision can change a cosine.
+HALF_ERROR = 0.0015
 #: Vectors that one task compares at once.
 BLOCK = 2048
 SEED = 7
 
 
-def passes_needed(vectors: int, threshold: float, window: int) -> int:
+def passes_needed(vectors: int, threshold: float, window: int, lean: float = 0.0) -> int:
     """Passes that find :data:`RECALL` of the pairs at the threshold.
 
-    A window spans the vectors that share their first log2(vectors / window) bits, and a
-    hyperplane separates two vectors with a probability of their angle over pi.
+    ``lean`` is the mean cosine of two vectors. Without their mean, pairs at the threshold have a
+    lower cosine. A window spans the vectors that share their first log2(vectors / window) bits,
+    and a hyperplane separates two vectors with a probability of their angle over pi.
     """
+    centred = max(LEAST_CENTRED, (threshold - lean) / (1 - lean) if lean < threshold else 0.0)
     bits = max(0.0, np.log2(max(vectors, 1) / window))
-    together = (1 - np.arccos(threshold) / np.pi) ** bits
+    together = (1 - np.arccos(centred) / np.pi) ** bits
     return MIN_PASSES if together >= RECALL else max(MIN_PASSES, int(np.ceil(np.log(1 - RECALL) / np.log1p(-together))))
 
 
+def mean_vectors(units: DataFrame) -> dict[int, tuple[int, np.ndarray]]:
+    """Number and mean of the vectors in the column ``unit``, for each length of vector."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, list] = {}
+        for batch in batches:
+            sizes = np.asarray(batch.column(0).value_lengths())
+            for size in np.unique(sizes):
+                x = _matrix(pa.chunked_array([batch.column(0).filter(pa.array(sizes == size))]))
+                n, total = totals.get(int(size), (0, 0.0))
+                totals[int(size)] = n + len(x), total + x.sum(axis=0)
+        yield pa.RecordBatch.from_pylist(
+            [{"size": size, "n": n, "total": total.tolist()} for size, (n, total) in totals.items()],
+            pa.schema([("size", pa.int32()), ("n", pa.int64()), ("total", pa.list_(pa.float64()))]))
+
+    parts = units.select("unit").mapInArrow(sums, "size int, n bigint, total array<double>")
+    found = (parts.select("size", "n", F.posexplode("total").alias("i", "x")).groupBy("size", "i")
+             .agg(F.sum("n").alias("n"), F.sum("x").alias("x")).orderBy("size", "i").collect())
+    return {size: (found_n, np.array([r["x"] for r in found if r["size"] == size]) / found_n)
+            for size, found_n in {r["size"]: r["n"] for r in found}.items()}
+
+
+def mean_cosine(n: int, mean: np.ndarray) -> float:
+    """Mean cosine of two different ones among ``n`` vectors with this mean; at least 0."""
+    return max(0.0, float(n * (mean @ mean) - 1) / (n - 1)) if n > 1 else 0.0
+
+
 @lru_cache(maxsize=8)
 def _hyperplanes(dimensions: int, passes: int) -> np.ndarray:
     return np.random.default_rng([SEED, dimensions]).standard_normal((dimensions, passes * 64))
@@ -73,15 +113,16 @@ def unit_vector(vector: Column) -> Column:
     return normalise(vector)
 
 
-def projection_keys(unit: Column, passes: int) -> Column:
+def projection_keys(unit: Column, passes: int, means: dict[int, tuple[int, np.ndarray]]) -> Column:
     """One 64-bit key per pass, whose order as a signed integer is the order of its bits."""
+    middles = {size: mean @ _hyperplanes(size, passes) for size, (_, mean) in means.items()}
 
     @F.arrow_udf("array<bigint>")
     def project(units: pa.Array) -> pa.Array:
         keys = []
         for u in units:
             x = np.asarray(u.values)
-            bits = x @ _hyperplanes(len(x), passes) > 0
+            bits = x @ _hyperplanes(len(x), passes) > middles[len(x)]
             keys.append(np.packbits(bits).view(">i8").astype(np.int64))
         return list_array(keys, pa.int64())
 
@@ -93,36 +134,69 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(flat.flatten()).reshape(len(flat), -1)
 
 
+def half_precision(unit: Column) -> Column:
+    """The vector as bytes of 16-bit numbers."""
+
+    @F.arrow_udf("binary")
+    def halve(units: pa.Array) -> pa.Array:
+        return pa.array([np.asarray(u.values).astype("<f2").tobytes() for u in units], pa.binary())
+
+    return halve(unit)
+
+
 def _compare_windows(threshold: float, window: int):
-    """Links of one block of neighbours: each row with the ``window`` rows after it."""
+    """Links of one block of neighbours: each row with the ``window`` rows after it.
+
+    Pairs that half precision cannot tell are marked as not ``sure``, if no sure links connect them.
+    """
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("position")
-        x, ids = _matrix(block["unit"]), np.asarray(block["id"])
+        ids = np.asarray(block["id"])
+        x = np.frombuffer(b"".join(block["half"].to_pylist()), "<f2").astype(np.float32).reshape(len(ids), -1)
         found = []
         for at in range(0, len(x), 256):
-            near = x[at:at + 256] @ x[at:at + 256 + window].T >= threshold
-            a, b = np.nonzero(near)
+            cosine = x[at:at + 256] @ x[at:at + 256 + window].T
+            a, b = np.nonzero(cosine >= threshold - HALF_ERROR)
             ahead = (b > a) & (b - a <= window)
-            found.append((a[ahead] + at, b[ahead] + at))
-        a, b = spanning_links(len(x), *(np.concatenate(f) for f in zip(*found)))
-        return pa.table({"a": ids[a], "b": ids[b]})
+            a, b = a[ahead], b[ahead]
+            found.append((a + at, b + at, cosine[a, b] >= threshold + HALF_ERROR))
+        a, b, sure = (np.concatenate(f) for f in zip(*found))
+        members, roots = spanning_links(len(x), a[sure], b[sure])
+        root = np.arange(len(x))
+        root[members] = roots
+        a, b = a[~sure], b[~sure]
+        open_ = root[a] != root[b]
+        return pa.table({"a": ids[np.concatenate([members, a[open_]])], "b": ids[np.concatenate([roots, b[open_]])],
+                         "sure": np.arange(len(members) + open_.sum()) < len(members)})
 
     return compare
 
 
-def window_links(units: DataFrame, threshold: float, passes: int, window: int) -> DataFrame:
+def _cosine(x: str, y: str) -> Column:
+    return F.aggregate(F.zip_with(x, y, lambda a, b: a * b), F.lit(0.0), lambda total, c: total + c)
+
+
+def window_links(units: DataFrame, threshold: float, passes: int | None, window: int) -> DataFrame:
     """Links (a, b) between vectors (id, unit) that stand close together in some pass."""
+    means = mean_vectors(units)
+    passes = passes or max((passes_needed(n, threshold, window, mean_cosine(n, mean)) for n, mean in means.values()),
+                           default=MIN_PASSES)
     keyed = units.select("id", F.size("unit").alias("dimensions"), F.posexplode(
-        projection_keys(F.col("unit"), passes)).alias("pass", "key"))
+        projection_keys(F.col("unit"), passes, means)).alias("pass", "key"))
     ordered = running_totals(keyed.withColumn("row", F.lit(1)), ["pass", "dimensions"], [F.col("key"), F.col("id")],
                              ["row"]).withColumn("position", F.col("cum_row") - 1)
     # the first rows of a block are also the last neighbours of the block before
     own = F.floor(F.col("position") / BLOCK)
     blocks = F.when((F.col("position") % BLOCK < window) & (own > 0), F.array(own, own - 1)).otherwise(F.array(own))
     placed = ordered.select("pass", "dimensions", F.explode(blocks).alias("block"), "position", "id")
-    return (placed.join(units, "id").groupBy("pass", "dimensions", "block")
-            .applyInArrow(_compare_windows(threshold, window), "a bigint, b bigint"))
+    found = materialize(placed.join(units.select("id", half_precision(F.col("unit")).alias("half")), "id")
+                        .groupBy("pass", "dimensions", "block")
+                        .applyInArrow(_compare_windows(threshold, window), "a bigint, b bigint, sure boolean"))
+    open_ = found.where("not sure").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    compared = (open_.join(units.select(F.col("id").alias("a"), F.col("unit").alias("x")), "a")
+                .join(units.select(F.col("id").alias("b"), F.col("unit").alias("y")), "b").where(_cosine("x", "y") >= threshold))
+    return found.where("sure").select("a", "b").union(compared.select("a", "b"))
 
 
 def _count_links(threshold: float):
@@ -144,11 +218,10 @@ def group_link_counts(units: DataFrame, groups: DataFrame, threshold: float) ->
     """(id, n_links): the exact number of links of each member of the groups (id, component)."""
     members = groups.join(units, "id")
     centres = members.where("id = component").select("component", F.col("unit").alias("centre"))
-    cosine = F.aggregate(F.zip_with("unit", "centre", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
     # two vectors within half the angle of a third are within the whole angle of each other
     half_angle = float(np.sqrt((1 + threshold) / 2)) + 1e-9
     members = materialize(members.join(centres, "component").select(
-        "component", "id", "unit", (cosine < half_angle).alias("outer")))
+        "component", "id", "unit", (_cosine("unit", "centre") < half_angle).alias("outer")))
     sizes = members.groupBy("component").agg(
         F.count("*").alias("size"), F.sum(F.col("outer").cast("long")).alias("n_outer"))
     core = (members.where("not outer").select("component", "id").join(sizes, "component")
@@ -174,7 +247,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     No pair below ``threshold`` links. A pair above it is missed only if it shares no window in
     any pass and no chain of links connects it. Unless ``passes`` is given, it follows from the
-    number of distinct vectors, see :func:`passes_needed`.
+    number of distinct vectors and from how far they lean one way, see :func:`passes_needed`.
     Vectors that are null, zero, or hold null or non-finite components link with nothing, and
     vectors of different lengths never link. Of rows that repeat an id, the one with the
     smallest vector counts. A null id gets a row without links. Other columns are ignored.
@@ -187,7 +260,6 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     value = [F.xxhash64("unit").alias("hash"), F.xxhash64(F.lit(SEED), "unit").alias("hash2")]
     distinct = materialize(usable.groupBy(*value).agg(F.min(F.struct("id", "unit")).alias("first"), F.count("*").alias(
         "copies")).select("hash", "hash2", "copies", "first.*"))
-    passes = passes or passes_needed(distinct.count(), threshold, window)
     linked = connected_components(window_links(distinct.select("id", "unit"), threshold, passes, window))
     grouped = (distinct.join(linked, "id", "left").where("component is not null or copies > 1")
                .select("hash", "hash2", F.coalesce("component", "id").alias("component")))

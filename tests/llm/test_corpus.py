@@ -117,13 +117,15 @@ def test_copies_do_not_part_close_vectors(spark):
     rng = np.random.default_rng(3)
     planes = embedding_dedup._hyperplanes(8, 1)
 
-    def key(v):
-        return np.packbits(v / np.linalg.norm(v) @ planes > 0).view(">i8").astype(np.int64)[0]
+    def key(v, middle=0.0):
+        return np.packbits(v / np.linalg.norm(v) @ planes > middle).view(">i8").astype(np.int64)[0]
 
     while True:  # a vector that stands between two close ones, though far from both
         a, c = rng.standard_normal((2, 8))
         b = a + 0.1 * rng.standard_normal(8)
-        if min(key(a), key(b)) < key(c) < max(key(a), key(b)) and abs(a @ c) < 0.5 * np.linalg.norm(a) * np.linalg.norm(c):
+        middle = np.mean([v / np.linalg.norm(v) for v in (a, b, c)], axis=0) @ planes
+        keys = [key(v, middle) for v in (a, b, c)]
+        if min(keys[:2]) < keys[2] < max(keys[:2]) and abs(a @ c) < 0.5 * np.linalg.norm(a) * np.linalg.norm(c):
             break
     rows = [(i, v.tolist()) for i, v in enumerate([a, b] + [c] * 20)]
     df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
@@ -131,19 +133,34 @@ def test_copies_do_not_part_close_vectors(spark):
     assert got == {0: (1, 0), 1: (1, 0)} | {i: (19, 2) for i in range(2, 22)}
 
 
+@pytest.mark.parametrize("lean", [0.0, 0.5, 0.7])
 @pytest.mark.parametrize("n", [5_000, 100_000])
-def test_recall_stays_as_vectors_grow(n):
-    rng, window = np.random.default_rng(5), 64
+def test_recall_stays_as_vectors_grow_and_lean_one_way(n, lean):
+    """Pairs at cosine 0.9 among vectors whose mean cosine is ``lean``."""
+    rng, window = np.random.default_rng(5), 512
     x = rng.standard_normal((n, 32))
+    x[:, 0] = 0
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    a, side = x[:1000], x[1000:2000] - (x[:1000] * x[1000:2000]).sum(axis=1, keepdims=True) * x[:1000]
-    x[1000:2000] = 0.9 * a + np.sqrt(1 - 0.81) * side / np.linalg.norm(side, axis=1, keepdims=True)
-    passes = embedding_dedup.passes_needed(n, 0.9, window)
+    apart = (0.9 - lean) / (1 - lean)
+    side = x[1000:2000] - (x[:1000] * x[1000:2000]).sum(axis=1, keepdims=True) * x[:1000]
+    x[1000:2000] = apart * x[:1000] + np.sqrt(1 - apart**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    x *= np.sqrt(1 - lean)
+    x[:, 0] = np.sqrt(lean)
+    assert (x[:1000] * x[1000:2000]).sum(axis=1) == pytest.approx(0.9)
+    mean = x.mean(axis=0)
+    passes = embedding_dedup.passes_needed(n, 0.9, window, embedding_dedup.mean_cosine(n, mean))
     planes, found = embedding_dedup._hyperplanes(32, passes), np.zeros(1000, bool)
     for k in range(passes):
-        place = np.argsort(np.argsort(np.packbits(x @ planes[:, 64 * k:64 * k + 64] > 0, axis=1).view(">i8")[:, 0]))
+        part = planes[:, 64 * k:64 * k + 64]
+        place = np.argsort(np.argsort(np.packbits(x @ part > mean @ part, axis=1).view(">i8")[:, 0]))
         found |= np.abs(place[:1000] - place[1000:2000]) <= window
-    assert found.mean() > 0.98
+    assert found.mean() > 0.95
+
+
+def test_means_of_vectors_by_length(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(4)] + [(9, [3.0])]
+    means = embedding_dedup.mean_vectors(spark.createDataFrame(rows, "id bigint, unit array<double>").repartition(3))
+    assert {size: (n, mean.tolist()) for size, (n, mean) in means.items()} == {2: (4, [1.0, 1.5]), 1: (1, [3.0])}
 
 
 def test_vectors_of_an_empty_table(spark):

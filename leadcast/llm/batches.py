@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def bounded_batches(spark: SparkSession, rows: int = 1000) -> None:
@@ -12,6 +12,14 @@ def bounded_batches(spark: SparkSession, rows: int = 1000) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it, in whatever case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def list_array(rows: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     """An Arrow list column from one numpy array per row, without a Python object per value."""
     offsets = np.zeros(len(rows) + 1, np.int32)

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadcast.llm.batches import unused_name
+
 #: Spans below this score are dropped.
 MIN_SCORE = 0.5
 #: Characters before and after a span that are searched for context words.
@@ -145,7 +147,11 @@ def _scored(kind: Kind, found: Column, gaps: Column) -> Column:
 
 
 def _spans(order: int, kind: Kind, scored: Column, gaps: Column) -> Column:
-    """Accepted spans of one kind: running totals of gap and match lengths give their positions."""
+    """Accepted spans of one kind: running totals of gap and match lengths give their positions.
+
+    Totals run over parts of the matches first, since each step copies the list so far. So many
+    matches in one text take little longer each than few.
+    """
     steps = F.zip_with(scored, F.slice(gaps, F.lit(1), F.size(scored)), lambda s, gap: F.struct(
         F.length(gap).alias("gap"), F.length(s["value"]).alias("size"), s["score"].alias("score")))
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,score:double>>")
@@ -157,7 +163,18 @@ def _spans(order: int, kind: Kind, scored: Column, gaps: Column) -> Column:
         return F.struct((start + s["size"]).alias("at"), F.when(s["score"] >= MIN_SCORE, F.concat(
             state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+    def cut(all_steps: Column) -> Column:
+        part = F.ceil(F.sqrt(F.size(all_steps))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(all_steps), part), lambda first: F.slice(all_steps, first, part))
+
+    def place(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda p: F.aggregate(p, F.lit(0), lambda n, s: n + s["gap"] + s["size"]))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda found, n: F.concat(found, F.array(F.element_at(found, -1) + n)))
+        return F.flatten(F.zip_with(parts, F.slice(starts, F.lit(1), F.size(parts)), lambda p, at: F.aggregate(
+            p, F.struct(at.alias("at"), none.alias("spans")), step, lambda state: state["spans"])))
+
+    # as lambda arguments, the steps and their parts are computed once per text
+    return F.flatten(F.transform(F.transform(F.array(steps), cut), place))
 
 
 def personal_data_spans(docs: DataFrame, text_col: str = "text", into: str = "personal_data") -> DataFrame:
@@ -169,7 +186,7 @@ def personal_data_spans(docs: DataFrame, text_col: str = "text", into: str = "pe
     columns = [c for c in docs.columns if c != into]
     parts = []
     for i, kind in enumerate(KINDS):
-        found, gaps, scored = f"_found_{i}", f"_gaps_{i}", f"_scored_{i}"
+        found, gaps, scored = (unused_name(docs, f"{part}_{i}") for part in ("found", "gaps", "scored"))
         docs = _with_matches(docs, kind, text_col, found, gaps)
         docs = docs.withColumn(scored, F.when(F.size(found) > 0, _scored(kind, F.col(found), F.col(gaps))))
         parts.append(F.when(F.col(scored).isNotNull(), _spans(i, kind, F.col(scored), F.col(gaps))))
@@ -184,7 +201,7 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     columns = docs.columns
     for i, kind in enumerate(KINDS):
-        found, gaps = f"_found_{i}", f"_gaps_{i}"
+        found, gaps = (unused_name(docs, f"{part}_{i}") for part in ("found", "gaps"))
         docs = _with_matches(docs, kind, text_col, found, gaps)
         shown = F.transform(_scored(kind, F.col(found), F.col(gaps)), lambda s: F.when(
             s["score"] >= MIN_SCORE, f"<{kind.name.upper()}>").otherwise(s["value"]))

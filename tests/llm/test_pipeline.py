@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
-def test_stages_keep_clean_documents_and_act_on_the_rest(spark, tmp_path):
+def test_stages_keep_clean_documents_and_act_on_the_rest(spark, tmp_path, monkeypatch):
     rng = random.Random(1)
 
     def prose(n: int = 120) -> str:
@@ -42,7 +43,24 @@ def test_stages_keep_clean_documents_and_act_on_the_rest(spark, tmp_path):
     texts = dict(docs.select("doc_id", "text").collect())
     assert texts[400].endswith("write to <EMAIL>") and texts[5] == clean[5]
 
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    # a run that stopped at the third stage goes on there
+    folder, calls = f"{tmp_path}/run", []
+
+    def watched(name, stage, broken):
+        def call(*args):
+            calls.append(name)
+            if name == broken:
+                raise RuntimeError("stopped")
+            return stage(*args)
+        return name, call
+
+    stages = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s, "near_duplicates") for s in stages])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), folder)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s, None) for s in stages])
+    pieces = corpus_pipeline.run(spark, str(tmp_path), folder).collect()
+    assert calls == ["toxicity", "quality_rules", "near_duplicates", "near_duplicates", "personal_data", "packing"]
     assert {r.doc_id for r in pieces} == set(kept[3])
     assert sum(len(np.frombuffer(r.tokens, "<u4")) for r in pieces) == sum({r.doc_id: r.doc_tokens for r in pieces}.values())
 
@@ -59,6 +77,17 @@ def test_one_document_of_each_group_stays_whatever_its_id(spark, tmp_path):
     assert found == sorted([(1, a), (2, b), (None, c), (5, None), (7, d)], key=str)
 
 
+def test_stages_keep_columns_with_any_name(spark, tmp_path):
+    names = ["judged", "document", "found_0", "Gaps_0", "personal_data"]
+    text = "Some words that end in a sentence, and they go on for a while. " * 8 + "Write to some.one@mail.example today."  # made up
+    docs = spark.createDataFrame([(1, text, *names)], "doc_id bigint, text string, " + ", ".join(f"{n} string" for n in names))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mask_personal_data):
+        row, = stage(spark, docs, str(tmp_path)).collect()
+        assert list(row[2:]) == names
+    assert "<EMAIL>" in row.text
+    assert corpus_pipeline.clean_lines(spark, docs, str(tmp_path)).columns == docs.columns
+
+
 def test_stages_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

@@ -2,18 +2,20 @@
 
 Toxic documents and poor texts go first. Of each group of near-duplicates one document stays.
 Personal data is then masked, and what is left is packed into sequences of tokens. Each stage is
-written as a Parquet table and the next one reads it, so a stopped run loses one stage at most.
+written as a Parquet table and the next one reads it. A run that is started again in the same folder
+goes on after the last finished stage.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadcast.llm import packing, personal_data, quality, simhash, toxicity
-from leadcast.llm.batches import bounded_batches
+from leadcast.llm.batches import bounded_batches, unused_name
 from leadcast.session import fresh_store
 
 
@@ -33,8 +35,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove menus, notices and noise line by line, and drop documents that are mostly that."""
     bounded_batches(spark)
-    judged = docs.withColumn("_judged", quality.quality(docs["text"])).where("_judged.kept")
-    return judged.select(*_with_text(docs, F.col("_judged.cleaned")))
+    name = unused_name(docs, "judged")
+    judged = docs.withColumn(name, quality.quality(docs["text"])).where(F.col(name)["kept"])
+    return judged.select(*_with_text(docs, F.col(name)["cleaned"]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,11 +47,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     not a text are different documents; rows that repeat both are kept once.
     """
     # repeated rows go before the shuffle, and the join then reuses its layout: texts travel once
-    keyed = docs.withColumn("_document", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
-                                                  F.xxhash64("text").alias("text_hash")))
-    found = simhash.near_duplicate_texts(keyed, id_col="_document")
-    copies = found.where("id != component").select(F.col("id").alias("_document")).distinct()
-    return keyed.dropDuplicates(["_document"]).join(copies, "_document", "left_anti").select(*docs.columns)
+    key = unused_name(docs, "document")
+    keyed = docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")))
+    found = simhash.near_duplicate_texts(keyed, id_col=key)
+    copies = found.where("id != component").select(F.col("id").alias(key)).distinct()
+    return keyed.dropDuplicates([key]).join(copies, key, "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -72,11 +75,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run all stages over the documents table and return the packed pieces."""
+def _finished(spark: SparkSession, folder: str) -> str | None:
+    """The output of a stage that some run has written whole, if any."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return min(status.getPath().getParent().toString() for status in found) if found else None
+
+
+def run(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Run all stages over the documents table and return the packed pieces.
+
+    ``folder`` keeps the output of each stage; without it, the run gets a new one. Stages that an
+    earlier run in this folder has finished are not repeated, so take a new folder for new documents.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    folder = fresh_store(spark, "corpus_pipeline")
+    folder = folder or fresh_store(spark, "corpus_pipeline")
     for name, stage in STAGES:
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        output = _finished(spark, f"{folder}/{name}")
+        if output is None:
+            output = f"{folder}/{name}/{uuid.uuid4().hex[:12]}"
+            stage(spark, docs, tables_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs

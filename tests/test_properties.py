@@ -8,6 +8,7 @@ import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from leadcast.functions.ranking import descending_rank
 from leadcast.operators import behavior, metrics
@@ -108,3 +109,12 @@ def test_long_backfill_equals_single_days(spark):
     assert len(long) == 112
     for day in (lo, dt.date(2024, 3, 31), dt.date(2024, 4, 1), dt.date(2024, 5, 11), hi):
         assert {tuple(r) for r in behavior.feat_behavioral(events, leads, day).collect()} == long[day]
+
+
+def test_events_of_a_lead_meet_before_they_are_counted(spark):
+    # in order of time each part of the log names every lead
+    log = spark.range(0, 3000, 1, 10).select(
+        F.concat(F.lit("L"), F.col("id") % 50).alias("lead_id"), F.date_add(F.lit(DAY), -(F.col("id") / 50).cast("int")).alias("event_date"),
+        F.lit("CALL_ANSWERED").alias("event_type"), F.lit("PHONE").alias("channel"))
+    plan = behavior.training_behavior(log, DAY)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")  # the lowest step is printed last
